@@ -73,12 +73,16 @@ def question_pairs(spark: SparkSession, base: str) -> DataFrame:
 
 def stream_log_events(spark: SparkSession, path: str,
                       max_files_per_trigger: int | None = None) -> DataFrame:
-    """Log events as a stream from a folder of Parquet files.
+    """Log events as a stream from a folder of Parquet files, or from one file.
 
-    New files dropped into ``path`` are picked up in order of modification
+    New files dropped into a folder are picked up in order of modification
     time; ``max_files_per_trigger`` bounds each micro-batch.
     """
     reader = spark.readStream.schema(LOG_EVENTS_SCHEMA)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", int(max_files_per_trigger))
+    if os.path.isfile(path):
+        # A single file streams as a one-file glob pattern (the file source
+        # otherwise takes a plain path as its base folder).
+        path = path[:-1] + "[" + path[-1] + "]"
     return reader.parquet(path)
