@@ -7,8 +7,9 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from searchgram.functions import log_time_of, decode_body
+from searchgram.functions import decode_body, log_time_of
 from searchgram.operators import extract, model as model_ops, ngrams
+from searchgram.session import work_dir
 from searchgram.sources import tables
 
 DEFAULT_MAX_N = 3
@@ -153,16 +154,61 @@ def daily_ngram_counts_of(events: DataFrame, max_n: int = DEFAULT_MAX_N) -> Data
 
 
 def daily_ngram_counts(spark: SparkSession, base: str, max_n: int = DEFAULT_MAX_N,
-                       output: str | None = None) -> DataFrame:
-    """day, ngram, count; with ``output``, stored as Parquet partitioned by day.
+                       output: str | None = None, write: bool = True) -> DataFrame:
+    """day, ngram, count, stored as Parquet partitioned by day and read back.
+
+    ``output`` defaults to a new folder below the checkpoint root; with
+    ``write=False`` the counts are returned without storing them.
 
     The write is partitioned by ``day`` so readers of a day range prune
     folders. Each task writes its share of every day straight from the
     aggregate, so no day is funnelled through a single writer.
     """
     counts = daily_ngram_counts_of(_events(spark, base), max_n)
-    if output is None:
+    if not write:
         return counts
+    output = output or work_dir(spark, "daily-ngram-counts")
     (counts.write.mode("errorifexists")
      .partitionBy("day").parquet(output))
     return spark.read.parquet(output).select("day", "ngram", "count")
+
+
+def approx_frequent_ngrams(spark: SparkSession, base: str, max_n: int = DEFAULT_MAX_N,
+                           threshold: int = DEFAULT_THRESHOLD) -> DataFrame:
+    """ngram, count_est for n-grams whose count reaches the threshold.
+
+    The counts come from the same map-side-combined aggregation as
+    ``ngram_counts``: exact, hence never below the true count and within
+    any error allowance; memory stays bounded because the aggregation
+    spills to disk.
+    """
+    counts = ngram_counts(spark, base, max_n)
+    return counts.where(F.col("count") >= threshold).select(
+        "ngram", F.col("count").alias("count_est"))
+
+
+QUANTILES = (0.5, 0.9, 0.99)
+
+
+def approx_phrase_length_quantiles(spark: SparkSession, base: str, quantiles=QUANTILES,
+                                   accuracy: int = 1000) -> DataFrame:
+    """day, q, tokens_est, chars_est: quantiles of batch phrase length per ingest day.
+
+    ``percentile_approx`` keeps a Greenwald-Khanna summary per day (rank
+    error 1/accuracy of the day's count) and returns values that occur in
+    the data. Every phrase counts, also those with no token.
+    """
+    phrases = extract.extract_search_phrases(_events(spark, base))
+    lengths = phrases.select(
+        F.to_date("ingest_ts").alias("day"),
+        F.size(extract.tokens_of(F.col("phrase"))).alias("tokens"),
+        F.length("phrase").alias("chars"))
+    qs = F.array(*[F.lit(float(q)) for q in quantiles])
+    per_day = lengths.groupBy("day").agg(
+        F.percentile_approx("tokens", qs, accuracy).alias("t"),
+        F.percentile_approx("chars", qs, accuracy).alias("c"))
+    return per_day.select("day", F.inline(F.arrays_zip(qs.alias("q"), F.col("t").alias("tokens_est"),
+                                                       F.col("c").alias("chars_est")))) \
+        .select("day", F.col("q").cast("double").alias("q"),
+                F.col("tokens_est").cast("bigint").alias("tokens_est"),
+                F.col("chars_est").cast("bigint").alias("chars_est"))

@@ -15,9 +15,18 @@ N_SLIDE = 2
 
 
 def live_terms(events: DataFrame, clock: str = "log", param: str = "Input") -> DataFrame:
-    """ingest_ts, agent, term, ts of live searches, ``ts`` by the chosen clock."""
+    """ingest_ts, agent, term, ts of live searches, ``ts`` by the chosen clock.
+
+    ``log``: the line's web-server time; ``ingest``: the agent's arrival
+    stamp; ``arrival``: the engine's clock when the micro-batch (or batch
+    query) runs, the receiver-style time of a processing-time window.
+    """
     terms = extract.extract_search_terms(events, param, keep=("line",))
-    ts = log_time_of(F.col("line")) if clock == "log" else F.col("ingest_ts")
+    clocks = {"log": log_time_of(F.col("line")), "ingest": F.col("ingest_ts"),
+              "arrival": F.current_timestamp()}
+    if clock not in clocks:
+        raise ValueError(f"clock must be one of {sorted(clocks)}")
+    ts = clocks[clock]
     return terms.select("ingest_ts", "agent", "term", ts.alias("ts"))
 
 
