@@ -5,13 +5,14 @@ from searchgram.functions.logline import (
 )
 from searchgram.functions.search import (
     batch_phrase, is_batch_search, is_live_search, java_regex_quote,
-    live_term, live_term_position, ngram_structs, tokens_of,
-    url_decoded_phrase,
+    live_term, live_term_position, may_hold, ngram_length_of_run,
+    ngram_of_run, ngram_runs, tokens_of, url_decoded_phrase,
 )
 
 __all__ = [
     "batch_phrase", "client_of", "decode_body", "is_batch_search",
     "is_live_search", "java_regex_quote", "live_term", "live_term_position",
-    "log_time_of", "ngram_structs", "status_of", "strip_controls",
+    "log_time_of", "may_hold", "ngram_length_of_run", "ngram_of_run",
+    "ngram_runs", "status_of", "strip_controls",
     "tokens_of", "url_decoded_phrase",
 ]

@@ -35,6 +35,15 @@ def is_batch_search(line: Column, param: str = "input") -> Column:
     return F.instr(line, f"?{param}=") > 0
 
 
+def may_hold(body: Column, param: str) -> Column:
+    """Cheap byte test on the undecoded body: does it contain ``?<param>=``?
+
+    Used as a first filter so decoding and regular expressions run only on
+    candidate rows (and ahead of any shuffle).
+    """
+    return F.instr(body.cast("string"), f"?{param}=") > 0
+
+
 def batch_phrase(line: Column, param: str = "input") -> Column:
     """Raw phrase after the first ``?<param>=``, up to a double quote, ``=`` or
     the line end. Spaces, case and escapes are kept; it may be empty."""
@@ -90,26 +99,36 @@ def tokens_of(phrase: Column) -> Column:
     return F.regexp_extract_all(cleaned, F.lit("[a-z+]+"), F.lit(0))
 
 
-def ngram_structs(tokens: Column, max_n: int) -> Column:
-    """Array of ``struct(ngram, n, pos)`` for every run of 2..max_n tokens.
+def ngram_runs(tokens: Column, max_n: int) -> Column:
+    """Array of ``struct(pos, w1, .., w<max_n>)``, one per run of 2..max_n tokens.
 
-    ``pos`` is the 1-based position of the run's first token. The list must
-    hold at least two tokens; callers drop shorter lists first, because
-    Spark's ``sequence`` counts down when its end is below its start.
+    For each length n the run starting at position p is the p-th element of
+    ``n`` shifted slices of the list, zipped together; words beyond n are
+    null. Lists shorter than two tokens give an empty array. Built only
+    from code-generated array functions (no lambdas), so the generator
+    runs inside whole-stage code generation.
     """
     if max_n < 2:
         raise ValueError("max_n must be at least 2")
     size = F.size(tokens)
-    top = F.least(F.lit(max_n), size)
-
-    def runs_of(n):
-        return F.transform(
-            F.sequence(F.lit(1), size - n + 1),
-            lambda i: F.struct(
-                F.array_join(F.slice(tokens, i, n), " ").alias("ngram"),
-                n.alias("n"),
-                i.alias("pos"),
-            ),
-        )
-
-    return F.flatten(F.transform(F.sequence(F.lit(2), top), runs_of))
+    positions = F.sequence(F.lit(1), F.greatest(size, F.lit(1)))
+    parts = []
+    for n in range(2, max_n + 1):
+        count = F.greatest(size - n + 1, F.lit(0))
+        fields = [F.slice(positions, 1, count).alias("pos")]
+        for j in range(1, max_n + 1):
+            words = F.slice(tokens, j, count) if j <= n else F.array().cast("array<string>")
+            fields.append(words.alias(f"w{j}"))
+        parts.append(F.arrays_zip(*fields))
+    return F.concat(*parts) if len(parts) > 1 else parts[0]
+
+
+def ngram_of_run(max_n: int) -> Column:
+    """The n-gram text of a row produced by ``inline(ngram_runs(...))``."""
+    return F.concat_ws(" ", *[F.col(f"w{j}") for j in range(1, max_n + 1)])
+
+
+def ngram_length_of_run(max_n: int) -> Column:
+    """Number of words of a row produced by ``inline(ngram_runs(...))``."""
+    extra = [F.when(F.col(f"w{j}").isNotNull(), 1).otherwise(0) for j in range(3, max_n + 1)]
+    return sum(extra, F.lit(2)).cast("int")

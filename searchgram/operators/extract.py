@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from searchgram.functions import (
     batch_phrase, decode_body, is_batch_search, is_live_search, live_term,
-    live_term_position, log_time_of, strip_controls, tokens_of,
+    live_term_position, log_time_of, may_hold, strip_controls, tokens_of,
     url_decoded_phrase,
 )
 
@@ -46,6 +46,7 @@ def extract_search_phrases(events: DataFrame, param: str = "input") -> DataFrame
     """
     line = strip_controls(decode_body(F.col("body")))
     return (events
+            .where(may_hold(F.col("body"), param))
             .select("ingest_ts", "agent", line.alias("line"))
             .where(is_batch_search(F.col("line"), param))
             .select("ingest_ts", "agent", batch_phrase(F.col("line"), param).alias("phrase")))
@@ -58,6 +59,7 @@ def url_decoded_phrases(events: DataFrame, param: str = "input") -> DataFrame:
     """
     line = strip_controls(decode_body(F.col("body")))
     return (events
+            .where(may_hold(F.col("body"), param))
             .select("ingest_ts", "agent", line.alias("line"))
             .where(is_batch_search(F.col("line"), param))
             .select("ingest_ts", "agent", url_decoded_phrase(F.col("line"), param).alias("phrase")))
@@ -87,7 +89,7 @@ def extract_search_terms(events: DataFrame, param: str = "Input",
     ``keep`` names extra columns (``line``, ``ts``...) to carry along.
     """
     cols = list(events.columns)
-    src = events if "line" in cols else decode_lines(events)
+    src = events if "line" in cols else decode_lines(events.where(may_hold(F.col("body"), param)))
     term = live_term(F.col("line"), param)
     extra = [c for c in keep if c not in ("ingest_ts", "agent", "term")]
     return (src
@@ -108,7 +110,7 @@ def referrer_only_searches(events: DataFrame, param: str = "Input") -> DataFrame
     pos = live_term_position(line, param)
     in_request = (first_quote > 0) & (pos > first_quote) & (
         (second_quote == first_quote) | (pos < second_quote))
-    terms = (decode_lines(events)
+    terms = (decode_lines(events.where(may_hold(F.col("body"), param)))
              .where(is_live_search(line, param))
              .select(live_term(line, param).alias("term"),
                      F.when(in_request, "request").otherwise("referrer").alias("source")))

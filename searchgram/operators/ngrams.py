@@ -20,7 +20,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from searchgram.functions import ngram_structs
+from searchgram.functions import ngram_length_of_run, ngram_of_run, ngram_runs
 
 
 def check_max_n(max_n: int) -> int:
@@ -33,11 +33,13 @@ def search_ngrams(tokens: DataFrame, max_n: int = 3,
                   keep: tuple[str, ...] = ("ingest_ts", "agent")) -> DataFrame:
     """One row per n-gram occurrence: ``keep`` columns, ngram, n, pos.
 
-    ``tokens`` needs a ``tokens`` array of at least two words per row.
+    ``tokens`` needs a ``tokens`` array column; lists of fewer than two
+    words give no row, so no separate length filter is needed.
     """
     max_n = check_max_n(max_n)
-    gen = F.inline(ngram_structs(F.col("tokens"), max_n))
-    return tokens.select(*keep, gen)
+    runs = tokens.select(*keep, F.inline(ngram_runs(F.col("tokens"), max_n)))
+    return runs.select(*keep, ngram_of_run(max_n).alias("ngram"),
+                       ngram_length_of_run(max_n).alias("n"), F.col("pos").cast("int").alias("pos"))
 
 
 def count_ngrams(ngrams: DataFrame) -> DataFrame:
@@ -50,11 +52,14 @@ def word_count(ngram_col):
 
 
 def frequent_ngrams(counts: DataFrame, threshold: int = 10) -> DataFrame:
-    """ngram, count, n for n-grams of two or more words with count >= threshold."""
-    n = word_count(F.col("ngram"))
+    """ngram, count, n for n-grams of two or more words with count >= threshold.
+
+    N-grams are single-space joined, so "two or more words" is "holds a
+    space": a cheap test Spark may push below the aggregation.
+    """
     return (counts
-            .where((F.col("count") >= threshold) & (n >= 2))
-            .select("ngram", "count", n.alias("n")))
+            .where((F.col("count") >= threshold) & (F.instr(F.col("ngram"), " ") > 0))
+            .select("ngram", "count", word_count(F.col("ngram")).alias("n")))
 
 
 def split_origin_predict(ngrams: DataFrame) -> DataFrame:

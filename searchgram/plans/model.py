@@ -36,15 +36,24 @@ def normalize_search_tokens(spark: SparkSession, base: str, param: str = "input"
     return extract.normalize_search_tokens(_events(spark, base), param)
 
 
+def search_tokens(events: DataFrame) -> DataFrame:
+    """ingest_ts, agent, tokens of every batch search, short lists included.
+
+    The n-gram generator yields nothing for lists under two words, so the
+    token list is computed once, without a separate length filter.
+    """
+    phrases = extract.extract_search_phrases(events)
+    return phrases.select("ingest_ts", "agent", extract.tokens_of(F.col("phrase")).alias("tokens"))
+
+
 def search_ngrams(spark: SparkSession, base: str, max_n: int = DEFAULT_MAX_N) -> DataFrame:
     """ingest_ts, agent, ngram, n, pos: every n-gram occurrence of the batch searches."""
-    return ngrams.search_ngrams(extract.normalize_search_tokens(_events(spark, base)), max_n)
+    return ngrams.search_ngrams(search_tokens(_events(spark, base)), max_n)
 
 
 def ngram_counts_of(events: DataFrame, max_n: int = DEFAULT_MAX_N) -> DataFrame:
     """ngram, count over a DataFrame of log events."""
-    toks = extract.normalize_search_tokens(events)
-    return ngrams.count_ngrams(ngrams.search_ngrams(toks, max_n, keep=()))
+    return ngrams.count_ngrams(ngrams.search_ngrams(search_tokens(events), max_n, keep=()))
 
 
 def ngram_counts(spark: SparkSession, base: str, max_n: int = DEFAULT_MAX_N) -> DataFrame:

@@ -52,7 +52,23 @@ def table_path(base: str, name: str) -> str:
 
 def read_table(spark: SparkSession, base: str, name: str) -> DataFrame:
     """Read one table of ``base`` with its declared schema."""
-    return spark.read.schema(SCHEMAS[name]).parquet(table_path(base, name))
+    return spread(spark.read.schema(SCHEMAS[name]).parquet(table_path(base, name)))
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Use every core even when the scan has fewer splits than cores.
+
+    A Parquet row group cannot be split, so a small file of one row group
+    scans in one task and every row-local step after it (decoding, regular
+    expressions, n-gram generation) would run single-threaded. Only then
+    are the rows dealt round-robin over the session's parallelism; a large
+    input, with more splits than cores, is left as it is, so no shuffle is
+    added at scale.
+    """
+    target = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < target:
+        return df.repartition(target)
+    return df
 
 
 def log_events(spark: SparkSession, base: str) -> DataFrame:
