@@ -17,6 +17,7 @@ version.
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 
 from pyspark.sql import DataFrame, SparkSession
@@ -35,10 +36,14 @@ TOTALS_SCHEMA = T.StructType([
 ])
 
 
-def _path_exists(spark: SparkSession, path: str) -> bool:
+def _fs(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath
+
+
+def _path_exists(spark: SparkSession, path: str) -> bool:
+    fs, hpath = _fs(spark, path)
     return fs.exists(hpath)
 
 
@@ -54,11 +59,17 @@ class NgramStore:
         return os.path.join(self.root, *parts)
 
     def merged_days(self) -> list:
-        """Days already merged, in order (a short list: one entry per day)."""
-        if not _path_exists(self.spark, self._p("merged")):
+        """Days already merged, in order (a short list: one marker file per day)."""
+        fs, hpath = _fs(self.spark, self._p("merged"))
+        if not fs.exists(hpath):
             return []
-        rows = self.spark.read.parquet(self._p("merged")).select("day").distinct().collect()
-        return sorted(r["day"] for r in rows)
+        names = [st.getPath().getName() for st in fs.listStatus(hpath)]
+        return sorted(dt.date.fromisoformat(n[len("day="):]) for n in names if n.startswith("day="))
+
+    def _mark_merged(self, day) -> None:
+        """Record ``day`` as merged: an empty marker file, created last."""
+        fs, hpath = _fs(self.spark, self._p("merged", f"day={day}"))
+        fs.create(hpath, True).close()
 
     def stage_day_counts(self, events: DataFrame) -> list:
         """Count the n-grams of every not yet merged ingest day in one pass.
@@ -91,10 +102,11 @@ class NgramStore:
         return self.spark.read.schema(TOTALS_SCHEMA).parquet(self._p("totals", f"through={through}"))
 
     def served(self, initial: DataFrame | None = None) -> DataFrame | None:
-        days = [d for d in self.merged_days()
-                if _path_exists(self.spark, self._p("served", f"through={d}"))]
-        if days:
-            return self.spark.read.parquet(self._p("served", f"through={days[-1]}"))
+        """The served table after the last merged day (``initial`` before any)."""
+        for d in reversed(self.merged_days()):
+            path = self._p("served", f"through={d}")
+            if _path_exists(self.spark, path):
+                return self.spark.read.parquet(path)
         return initial
 
     def merge_day(self, day, served_initial: DataFrame | None = None,
@@ -124,8 +136,7 @@ class NgramStore:
                                        threshold, k)
             upserted = served_ops.upsert_served(current, model)
             upserted.write.mode("overwrite").parquet(self._p("served", f"through={day}"))
-        (self.spark.createDataFrame([(day,)], "day date")
-         .write.mode("overwrite").parquet(self._p("merged", f"day={day}")))
+        self._mark_merged(day)
         return True
 
 
