@@ -1,4 +1,4 @@
-"""Small helpers shared by operators."""
+"""Numbering rows in order without funnelling a whole group through one task."""
 
 from __future__ import annotations
 
@@ -6,30 +6,70 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def global_position(df: DataFrame, order: list[Column], name: str = "pos") -> DataFrame:
-    """Number all rows 1..N in ``order`` without funnelling them through one task.
-
-    The rows are range-partitioned and sorted by ``order`` (a distributed
-    sort), saved as a checkpoint so both passes below see the same
-    partitioning, counted per partition, and each row's number is its
-    partition's offset (a running sum over the few partition counts) plus its
-    place inside the partition. ``order`` must be a total order for the
-    numbering to be deterministic.
+def group_position(df: DataFrame, group_cols: list[str], order: list[Column],
+                   name: str = "rank") -> DataFrame:
+    """Add ``name``: 1, 2, ... within each group of ``group_cols`` in ``order``.
+
+    A window function would put every row of a group into one task. Here
+    the rows are range-partitioned on (group, order), so a large group
+    spreads over several partitions, and saved as a checkpoint so every
+    later pass sees the same partitioning. Each row's number is its place
+    inside its partition plus the rows of its group in earlier partitions;
+    those offsets come from one small table with a row per (partition,
+    group). ``order`` must make the order total for deterministic numbers.
     """
-    spark = df.sparkSession
     from searchgram.session import checkpoint_root
-    checkpoint_root(spark)
-    sorted_df = (df.orderBy(*order)
+    checkpoint_root(df.sparkSession)
+    keys = [F.col(c) for c in group_cols]
+    sorted_df = (df.repartitionByRange(*keys, *order)
+                 .sortWithinPartitions(*keys, *order)
                  .withColumn("_pid", F.spark_partition_id())
-                 .withColumn("_mono", F.monotonically_increasing_id())
+                 .withColumn("_local", F.monotonically_increasing_id()
+                             - F.shiftleft(F.spark_partition_id().cast("bigint"), 33))
                  .checkpoint(eager=True))
-    counts = sorted_df.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"))
-    offsets = counts.select(
-        "_pid",
-        (F.sum("_n").over(Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)))
-        .alias("_offset"))
-    # One row per partition: a bounded table, safe to broadcast.
-    local_index = F.col("_mono") - F.shiftleft(F.col("_pid").cast("bigint"), 33)
-    return (sorted_df.join(F.broadcast(offsets), "_pid")
-            .withColumn(name, (F.coalesce(F.col("_offset"), F.lit(0)) + local_index + 1).cast("int"))
-            .drop("_pid", "_mono", "_offset"))
+    per = (sorted_df.groupBy("_pid", *group_cols)
+           .agg(F.min("_local").alias("_first"), F.count(F.lit(1)).alias("_n")))
+    before = Window.partitionBy(*group_cols).orderBy("_pid") \
+        .rowsBetween(Window.unboundedPreceding, -1)
+    offsets = per.select("_pid", *[F.col(c).alias(f"_g_{c}") for c in group_cols], "_first",
+                         F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_before"))
+    cond = [sorted_df["_pid"] == offsets["_pid"]]
+    cond += [sorted_df[c].eqNullSafe(offsets[f"_g_{c}"]) for c in group_cols]
+    joined = sorted_df.join(offsets, cond)
+    number = (F.col("_before") + F.col("_local") - F.col("_first") + 1).cast("int")
+    return joined.select(*[sorted_df[c] for c in df.columns], number.alias(name))
+
+
+def global_position(df: DataFrame, order: list[Column], name: str = "pos") -> DataFrame:
+    """Number all rows 1..N in ``order`` with a distributed sort (no single task)."""
+    return group_position(df, [], order, name)
+
+
+# Below this estimated input size a whole group can safely be ranked in one
+# task: no group is larger than the input it comes from.
+SINGLE_TASK_BYTES = 256 * 1024 * 1024
+
+
+def estimated_bytes(df: DataFrame) -> int | None:
+    """Catalyst's size estimate of ``df``'s optimized plan, or None if unavailable."""
+    try:
+        return int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+    except Exception:
+        return None
+
+
+def rank_within(df: DataFrame, group_cols: list[str], order: list[Column], name: str = "rank",
+                single_task_bytes: int | None = SINGLE_TASK_BYTES) -> DataFrame:
+    """Add ``name``: 1, 2, ... within each group in ``order`` (``row_number`` semantics).
+
+    When the optimizer's estimate of the whole input is at most
+    ``single_task_bytes``, a window function ranks each group in one task
+    (bounded by that size). Beyond it, or without an estimate, the
+    distributed ``group_position`` numbering is used. Pass ``None`` to
+    always take the distributed path.
+    """
+    size = estimated_bytes(df) if single_task_bytes is not None else None
+    if size is not None and size <= single_task_bytes:
+        w = Window.partitionBy(*group_cols).orderBy(*order)
+        return df.withColumn(name, F.row_number().over(w).cast("int"))
+    return group_position(df, group_cols, order, name)

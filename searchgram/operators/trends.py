@@ -12,6 +12,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from searchgram.operators.common import SINGLE_TASK_BYTES, rank_within
 from searchgram.operators.intervals import sliding_spec, spark_duration, to_seconds
 
 
@@ -47,10 +48,17 @@ def sliding_term_counts(terms: DataFrame, interval="1 hour", n_window: int = 6,
                     "term", "count"))
 
 
-def rank_window_terms(windows: DataFrame, key: str = "window_end") -> DataFrame:
-    """Add ``rank``: count descending, then term ascending, within each window."""
-    w = Window.partitionBy(key).orderBy(F.col("count").desc(), F.col("term").asc())
-    return windows.withColumn("rank", F.row_number().over(w).cast("int"))
+def rank_window_terms(windows: DataFrame, key: str = "window_end",
+                      single_task_bytes: int | None = SINGLE_TASK_BYTES) -> DataFrame:
+    """Add ``rank``: count descending, then term ascending, within each window.
+
+    This is the full ranking of every window. On large inputs it is
+    numbered with a range-partitioned sort, so a window with very many
+    terms is spread over many tasks; small inputs use a window function
+    (see ``rank_within``).
+    """
+    return rank_within(windows, [key], [F.col("count").desc(), F.col("term").asc()], "rank",
+                       single_task_bytes)
 
 
 def top_window_terms(windows: DataFrame, n: int = 5) -> DataFrame:
@@ -59,7 +67,8 @@ def top_window_terms(windows: DataFrame, n: int = 5) -> DataFrame:
     The ``rank <= n`` filter over ``row_number`` becomes a partial
     ``WindowGroupLimit``, so only n rows per window leave each map task.
     """
-    ranked = rank_window_terms(windows).where(F.col("rank") <= n)
+    w = Window.partitionBy("window_end").orderBy(F.col("count").desc(), F.col("term").asc())
+    ranked = windows.withColumn("rank", F.row_number().over(w).cast("int")).where(F.col("rank") <= n)
     return ranked.select("window_start", "window_end", "rank", "term", "count")
 
 

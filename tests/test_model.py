@@ -137,3 +137,19 @@ def test_order_summary_keeps_empty_orders(counts):
     assert rows[2]["distinct_ngrams"] == 8 and rows[2]["occurrences"] == 25
     assert rows[2]["frequent"] == 2 and rows[2]["max_count"] == 9
     assert rows[4]["distinct_ngrams"] == 0 and rows[4]["max_count"] is None
+
+
+def test_global_numbering_spans_partitions(spark):
+    from pyspark.sql import functions as F
+    from searchgram.operators.common import global_position, group_position
+    df = spark.range(0, 1000).select((F.col("id") % 7).alias("g"), (F.col("id") * 37 % 1000).alias("v"))
+    pos = global_position(df, [F.col("v").desc()], "pos").collect()
+    assert sorted(r["pos"] for r in pos) == list(range(1, 1001))
+    assert all(r["pos"] == 1000 - r["v"] for r in pos)
+    ranked = group_position(df.repartition(5), ["g"], [F.col("v").asc()], "rank").collect()
+    by_group = {}
+    for r in ranked:
+        by_group.setdefault(r["g"], []).append((r["v"], r["rank"]))
+    for rows in by_group.values():
+        rows.sort()
+        assert [rk for _, rk in rows] == list(range(1, len(rows) + 1))

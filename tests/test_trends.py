@@ -96,3 +96,10 @@ def test_windows_end_on_slide_multiples_when_length_is_not_one(spark):
     assert all(e % 2 == 0 for e in ends)
     starts_ok = all((r["window_end"] - r["window_start"]).total_seconds() == 5 for r in w.collect())
     assert starts_ok
+
+
+def test_distributed_ranking_equals_window_ranking(spark, windows):
+    single = trends.rank_window_terms(windows)
+    spread = trends.rank_window_terms(windows.repartition(3), single_task_bytes=None)
+    assert sorted(map(tuple, single.collect())) == sorted(map(tuple, spread.collect()))
+    assert {r["rank"] for r in spread.collect()} == {1, 2, 3}
