@@ -50,16 +50,22 @@ class WindowRankingWriter:
         # The ranking comes out range-partitioned in (window, rank) order, so
         # a large window is written by several tasks whose files, in part
         # number order, hold the lines in rank order.
-        ranked = (trends.rank_window_terms(windows)
-                  .withColumn("window_end_ms", F.unix_millis("window_end")))
-        (ranked.sortWithinPartitions("window_end_ms", "rank")
-         .select(F.format_string("(%s,%d)", "term", "count").alias("value"), "window_end_ms")
-         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("window_end_ms").text(os.path.join(self.output, "snapshots")))
-        (ranked.where(F.col("rank") <= self.n)
-         .select("window_start", "window_end", "rank", "term", "count", "window_end_ms")
-         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("window_end_ms").parquet(os.path.join(self.output, "top")))
+        # The batch is written twice; keep it so the micro-batch (and its
+        # state update) is computed once.
+        windows = windows.persist()
+        try:
+            ranked = (trends.rank_window_terms(windows)
+                      .withColumn("window_end_ms", F.unix_millis("window_end")))
+            (ranked.sortWithinPartitions("window_end_ms", "rank")
+             .select(F.format_string("(%s,%d)", "term", "count").alias("value"), "window_end_ms")
+             .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+             .partitionBy("window_end_ms").text(os.path.join(self.output, "snapshots")))
+            (ranked.where(F.col("rank") <= self.n)
+             .select("window_start", "window_end", "rank", "term", "count", "window_end_ms")
+             .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+             .partitionBy("window_end_ms").parquet(os.path.join(self.output, "top")))
+        finally:
+            windows.unpersist()
 
 
 def start_trending(events: DataFrame, checkpoint: str, output: str, interval="1 hour",
