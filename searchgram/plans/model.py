@@ -104,6 +104,11 @@ def completion_lookup(spark: SparkSession, base: str, prefix: str = "how") -> Da
     return model_ops.completion_lookup(autocomplete_build(spark, base), prefix.lower())
 
 
+def prefix_completion_index(spark: SparkSession, base: str, k: int = DEFAULT_K) -> DataFrame:
+    """prefix, rank, completion, count: best completions for every typed character prefix."""
+    return model_ops.prefix_completion_index(autocomplete_build(spark, base), k)
+
+
 def phrase_completion_chain(spark: SparkSession, base: str, steps: int = 4) -> DataFrame:
     """start, phrase, added: one-word origins completed by the best next word, step by step."""
     return model_ops.phrase_completion_chain(autocomplete_build(spark, base), steps)

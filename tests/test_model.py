@@ -153,3 +153,19 @@ def test_global_numbering_spans_partitions(spark):
     for rows in by_group.values():
         rows.sort()
         assert [rk for _, rk in rows] == list(range(1, len(rows) + 1))
+
+
+def test_prefix_completion_index_matches_brute_force(counts):
+    model = ngrams.build_model(counts, threshold=1, k=3)
+    rows = [(r["origin"], r["predict"], r["count"]) for r in model.collect()]
+    expected = {}
+    for origin, predict, count in rows:
+        text = f"{origin} {predict}"
+        for i in range(1, len(text) + 1):
+            expected.setdefault(text[:i], []).append((-count, text))
+    expected = {p: [t for _, t in sorted(v)[:2]] for p, v in expected.items()}
+    got = {}
+    for r in model_ops.prefix_completion_index(model, k=2).orderBy("prefix", "rank").collect():
+        got.setdefault(r["prefix"], []).append(r["completion"])
+    assert got == expected
+    assert got["how to c"] == ["how to cook"]
