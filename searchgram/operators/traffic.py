@@ -202,16 +202,18 @@ def heavy_client_windows(events: DataFrame, share: float = 0.05, minimum: int =
     """client, hour, searches, hour_searches where one client sends more than
     ``share`` of an hour's searches and at least ``minimum`` of them."""
     flagged = with_search_flags(events).where(F.col("live") | F.col("batch"))
-    hour = F.date_trunc("hour", "ingest_ts").alias("hour")
-    per_client = (flagged.where(F.col("client").isNotNull())
-                  .groupBy("client", hour).agg(F.count(F.lit(1)).alias("searches")))
-    per_hour = flagged.groupBy(hour).agg(F.count(F.lit(1)).alias("hour_searches"))
-    # One row per hour: the runtime-measured side that adaptive execution
-    # turns into a broadcast.
-    joined = per_client.join(per_hour, "hour")
+    # One aggregate per (client, hour), lines without a client included as
+    # their own group; the hour totals are summed from it, so the log is
+    # scanned and shuffled once.
+    per_group = (flagged.groupBy("client", F.date_trunc("hour", "ingest_ts").alias("hour"))
+                 .agg(F.count(F.lit(1)).alias("searches")))
+    per_hour = per_group.groupBy("hour").agg(F.sum("searches").alias("hour_searches"))
+    # One row per hour: a small side that adaptive execution broadcasts
+    # once its measured size is known.
+    joined = per_group.where(F.col("client").isNotNull()).join(per_hour, "hour")
     return (joined.where((F.col("searches") > F.lit(share) * F.col("hour_searches"))
                          & (F.col("searches") >= minimum))
-            .select("client", "hour", "searches", "hour_searches"))
+            .select("client", "hour", "searches", F.col("hour_searches").cast("bigint")))
 
 
 def quarantine_reason(body, line=None):
