@@ -88,6 +88,16 @@ def live_term(line: Column, param: str = "Input") -> Column:
     return F.when(is_live_search(line, param), F.lower(F.regexp_extract(line, pattern, 1)))
 
 
+def normalized_phrase(phrase: Column) -> Column:
+    """The phrase as cleaned text: lower-cased, the literal ``\\x22`` deleted,
+    every character other than a-z, ``+`` and whitespace turned into a space,
+    and whitespace at both ends removed. Its whitespace-separated words are
+    exactly ``tokens_of(phrase)``."""
+    cleaned = F.replace(F.lower(phrase), F.lit(ESCAPED_QUOTE), F.lit(""))
+    spaced = F.regexp_replace(cleaned, f"[^a-z+{JAVA_WHITESPACE}]", " ")
+    return F.regexp_replace(spaced, f"^[{JAVA_WHITESPACE}]+|[{JAVA_WHITESPACE}]+$", "")
+
+
 def tokens_of(phrase: Column) -> Column:
     """Word tokens of a phrase by the batch rules.
 

@@ -41,12 +41,17 @@ def triage_question_pairs(lines: DataFrame) -> DataFrame:
     )
 
 
-def question_phrases(lines: DataFrame) -> DataFrame:
-    """line_no, slot, phrase, tokens for each question of an ok line with 2+ tokens."""
-    pairs = triage_question_pairs(lines).where(F.col("status") == "ok")
-    phrases = pairs.select("line_no", F.inline(F.array(
+def unpivot_question_pairs(pairs: DataFrame) -> DataFrame:
+    """line_no, slot, phrase: each ok pair as two search phrases (slot 1 and 2)."""
+    ok = pairs.where(F.col("status") == "ok")
+    return ok.select("line_no", F.inline(F.array(
         F.struct(F.lit(1).alias("slot"), F.col("question1").alias("phrase")),
         F.struct(F.lit(2).alias("slot"), F.col("question2").alias("phrase")))))
+
+
+def question_phrases(lines: DataFrame) -> DataFrame:
+    """line_no, slot, phrase, tokens for each question of an ok line with 2+ tokens."""
+    phrases = unpivot_question_pairs(triage_question_pairs(lines))
     return tokenize_phrases(phrases).select("line_no", "slot", "phrase", "tokens")
 
 

@@ -136,3 +136,29 @@ def test_plan_has_no_python_evaluation(spark):
     plan = extract.normalize_search_tokens(df)._jdf.queryExecution().executedPlan().toString()
     assert "Python" not in plan and "ArrowEval" not in plan
     assert df.select(F.lit(1)).count() == 1
+
+
+def test_normalized_phrase_words_are_the_tokens(spark):
+    from searchgram.functions import normalized_phrase, tokens_of
+    phrases = ["Is a low-cost bolt safe?\\x22", "  red+bolt\t", "caf\\xC3\\xA9 menu", "", "10 20"]
+    df = spark.createDataFrame([(p,) for p in phrases], "phrase string")
+    rows = df.select(normalized_phrase(F.col("phrase")).alias("n"),
+                     tokens_of(F.col("phrase")).alias("t")).collect()
+    assert rows[0]["n"] == "is a low cost bolt safe"
+    assert rows[1]["n"] == "red+bolt"
+    for r in rows:
+        assert r["n"].split() == r["t"]
+
+
+def test_text_log_stream(spark, tmp_dir):
+    import os
+    from searchgram.sources import text
+    folder = os.path.join(tmp_dir, "logs")
+    os.makedirs(folder)
+    with open(os.path.join(folder, "a.log"), "w") as fh:
+        fh.write(batch_line("GET /r?input=red bolt") + "\n" + live_line("/r?Input=nut") + "\n")
+    stream = extract.extract_search_terms(text.stream_log_lines(spark, folder))
+    q = (stream.writeStream.format("memory").queryName("text_log_terms")
+         .option("checkpointLocation", os.path.join(tmp_dir, "ck")).trigger(availableNow=True).start())
+    q.awaitTermination()
+    assert [r["term"] for r in spark.table("text_log_terms").collect()] == ["nut"]
