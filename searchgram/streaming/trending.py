@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from searchgram.functions import decode_body, is_live_search
 from searchgram.operators import trends
 from searchgram.operators.intervals import to_seconds
 from searchgram.plans.trends import live_terms
@@ -29,13 +30,39 @@ from searchgram.streaming.state import has_state, open_window_counts
 DEFAULTS = dict(interval="1 hour", n_window=6, n_slide=2, n=5, lateness="48 hours")
 
 
+METRICS_NAME = "match_metrics"
+
+
+def observe_counters(events: DataFrame, name: str = METRICS_NAME) -> DataFrame:
+    """Attach the job's two counters to the event stream: all events, and
+    events holding a live search. Spark reports them per micro-batch in the
+    query progress (``observedMetrics``), computed in the same pass."""
+    live = is_live_search(decode_body(F.col("body")))
+    return events.observe(name, F.count(F.lit(1)).alias("events"),
+                          F.count_if(live).alias("searches"))
+
+
 def trending_windows(events: DataFrame, interval="1 hour", n_window: int = 6, n_slide: int = 2,
-                     lateness: str = "48 hours", clock: str = "log") -> DataFrame:
+                     lateness: str = "48 hours", clock: str = "log",
+                     counters: bool = True) -> DataFrame:
     """Streaming window_start, window_end, term, count of closed windows."""
+    if counters:
+        events = observe_counters(events)
     return trends.sliding_term_counts(live_terms(events, clock), interval, n_window, n_slide,
                                       lateness)
 
 
+def counter_totals(query: StreamingQuery, name: str = METRICS_NAME) -> dict[str, int]:
+    """events and searches summed over the progress a query has recorded."""
+    totals = {"events": 0, "searches": 0}
+    for progress in query.recentProgress or []:
+        row = (progress.get("observedMetrics") or {}).get(name)
+        if row:
+            totals["events"] += int(row["events"])
+            totals["searches"] += int(row["searches"])
+    return totals
+
+
 class WindowRankingWriter:
     """foreachBatch handler: rank each batch's windows and save snapshot and top n."""
 

@@ -112,3 +112,13 @@ def test_fan_out_delivers_each_event_to_both(spark, sf0001, tmp_dir):
     got = dict(map(tuple, jobs.log_fan_out_stream(spark, sf0001, tmp_dir).collect()))
     total = tables.log_events(spark, sf0001).count()
     assert got == {"archive": total, "trending": total}
+
+
+def test_counters_reported_while_streaming(spark, sf0001, staged, tmp_dir):
+    from searchgram.plans import traffic
+    q = trending.start_trending(tables.stream_log_events(spark, staged, 1),
+                                os.path.join(tmp_dir, "ck"), os.path.join(tmp_dir, "out"))
+    q.awaitTermination()
+    totals = trending.counter_totals(q)
+    batch = traffic.match_metrics(spark, sf0001).first()
+    assert totals == {"events": batch["events"], "searches": batch["searches"]}
