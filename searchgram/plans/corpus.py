@@ -2,15 +2,26 @@
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 
 from searchgram.operators import corpus
 from searchgram.sources import tables
 
+log = logging.getLogger(__name__)
+
+
+def question_pair_triage(spark: SparkSession, base: str, report: bool = True) -> DataFrame:
+    """line_no, status, id, question1, question2 of every corpus line.
 
-def question_pair_triage(spark: SparkSession, base: str) -> DataFrame:
-    """line_no, status, id, question1, question2 of every corpus line."""
-    return corpus.triage_question_pairs(tables.question_pairs(spark, base))
+    With ``report`` the number of irregular lines (more than three pieces,
+    which the replay skips) is logged.
+    """
+    triaged = corpus.triage_question_pairs(tables.question_pairs(spark, base))
+    if report:
+        log.info("question corpus: %d irregular lines", irregular_line_count(triaged))
+    return triaged
 
 
 def irregular_line_count(triaged: DataFrame) -> int:

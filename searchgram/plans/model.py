@@ -86,12 +86,27 @@ def model_of(events: DataFrame, max_n: int = DEFAULT_MAX_N,
 
 
 def autocomplete_build(spark: SparkSession, base: str, max_n: int = DEFAULT_MAX_N,
-                       threshold: int = DEFAULT_THRESHOLD, k: int = DEFAULT_K) -> DataFrame:
+                       threshold: int = DEFAULT_THRESHOLD, k: int = DEFAULT_K,
+                       counts_output: str | None = None, model_output: str | None = None
+                       ) -> DataFrame:
     """origin, rank, predict, count: raw access logs to the autocomplete model in one plan.
 
-    Two shuffles: the n-gram count and the per-origin top-k.
+    Two shuffles: the n-gram count and the per-origin top-k. With
+    ``counts_output`` the intermediate counts are also stored as
+    ``ngram<TAB>count`` text and the model is built from what was stored;
+    with ``model_output`` the model is written as ``origin<TAB>predict=count``
+    lines.
     """
-    return model_of(_events(spark, base), max_n, threshold, k)
+    if counts_output:
+        from searchgram.operators.count_files import require_valid
+        from searchgram.sources import text
+        text.write_count_lines(ngram_counts_of(_events(spark, base), max_n), counts_output)
+        built = ngrams.build_model(require_valid(text.read_lines(spark, counts_output)), threshold, k)
+    else:
+        built = model_of(_events(spark, base), max_n, threshold, k)
+    if model_output:
+        model_ops.write_prediction_text(model_ops.prediction_text_lines(built), model_output)
+    return built
 
 
 def prediction_text_lines(spark: SparkSession, base: str) -> DataFrame:

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from searchgram.operators import extract, traffic
+from searchgram.session import work_dir
 from searchgram.sources import tables
 
 
@@ -38,15 +39,19 @@ def duplicate_event_report(spark: SparkSession, base: str) -> DataFrame:
     return traffic.duplicate_event_report(_events(spark, base))
 
 
-def dedupe_log_events(spark: SparkSession, base: str, output: str | None = None) -> DataFrame:
+def dedupe_log_events(spark: SparkSession, base: str, output: str | None = None,
+                      write: bool = True) -> DataFrame:
     """ingest_ts, agent, body, log_ts: one row per distinct event.
 
-    With ``output`` the cleaned table is written as Parquet partitioned by
-    the UTC date of ingest_ts (``ingest_day=``) and read back.
+    The cleaned table is written as Parquet partitioned by the UTC date of
+    ingest_ts (``ingest_day=``) to ``output`` (a new folder below the
+    checkpoint root by default) and read back; ``write=False`` returns it
+    unwritten.
     """
     clean = traffic.dedupe_log_events(_events(spark, base))
-    if output is None:
+    if not write:
         return clean
+    output = output or work_dir(spark, "clean-events")
     (clean.withColumn("ingest_day", F.to_date("ingest_ts"))
      .write.mode("errorifexists").partitionBy("ingest_day").parquet(output))
     return spark.read.parquet(output).select("ingest_ts", "agent", "body", "log_ts")
@@ -79,17 +84,19 @@ def heavy_client_windows(spark: SparkSession, base: str, share: float = 0.05,
 
 
 def invalid_event_quarantine(spark: SparkSession, base: str,
-                             quarantine_output: str | None = None) -> DataFrame:
+                             quarantine_output: str | None = None,
+                             passed_output: str | None = None) -> DataFrame:
     """ingest_ts, agent, reason, body of events that are empty, not UTF-8 or untimed.
 
-    With ``quarantine_output`` the quarantined rows are also written there as
-    Parquet; the passing events are available from
-    ``operators.traffic.split_invalid_events`` unchanged.
+    The quarantined rows are written as Parquet to ``quarantine_output`` (a
+    new folder below the checkpoint root by default) and read back; with
+    ``passed_output`` the remaining events are written there unchanged.
     """
-    _, quarantined = traffic.split_invalid_events(_events(spark, base))
-    if quarantine_output is None:
-        return quarantined
+    passed, quarantined = traffic.split_invalid_events(_events(spark, base))
+    quarantine_output = quarantine_output or work_dir(spark, "event-quarantine")
     quarantined.write.mode("errorifexists").parquet(quarantine_output)
+    if passed_output:
+        passed.write.mode("errorifexists").parquet(passed_output)
     return spark.read.parquet(quarantine_output)
 
 

@@ -169,3 +169,13 @@ def test_prefix_completion_index_matches_brute_force(counts):
         got.setdefault(r["prefix"], []).append(r["completion"])
     assert got == expected
     assert got["how to c"] == ["how to cook"]
+
+
+def test_model_through_stored_counts_equals_one_plan(spark, sf0001, tmp_dir):
+    from searchgram.plans import model as plans
+    direct = plans.autocomplete_build(spark, sf0001)
+    stored = plans.autocomplete_build(spark, sf0001, counts_output=os.path.join(tmp_dir, "c"),
+                                      model_output=os.path.join(tmp_dir, "m"))
+    assert sorted(map(tuple, stored.collect())) == sorted(map(tuple, direct.collect()))
+    lines = spark.read.text(os.path.join(tmp_dir, "m")).count()
+    assert lines == direct.count()
