@@ -73,3 +73,15 @@ def rank_within(df: DataFrame, group_cols: list[str], order: list[Column], name:
         w = Window.partitionBy(*group_cols).orderBy(*order)
         return df.withColumn(name, F.row_number().over(w).cast("int"))
     return group_position(df, group_cols, order, name)
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Save ``df`` (a small aggregate) as a reliable checkpoint and cut its lineage.
+
+    Used where a job needs a scalar from a table (grid bounds, a total) and
+    then the table itself: both then read the saved rows instead of running
+    the upstream scan and aggregation twice.
+    """
+    from searchgram.session import checkpoint_root
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)

@@ -16,6 +16,7 @@ from searchgram.functions import (
     client_of, decode_body, is_batch_search, is_live_search,
     log_time_of, status_of, strip_controls,
 )
+from searchgram.operators.common import materialize
 from searchgram.operators.intervals import to_seconds
 
 
@@ -61,6 +62,7 @@ def fill_interval_counts(counts: DataFrame, time_col: str, seconds: int,
     with ``sequence`` and matched to the counts by a join on the keys.
     """
     group_cols = group_cols or []
+    counts = materialize(counts)
     bounds = counts.agg(F.unix_micros(F.min(time_col)), F.unix_micros(F.max(time_col))).first()
     if bounds[0] is None:
         return counts
@@ -171,11 +173,17 @@ def per_client_searches(events: DataFrame) -> DataFrame:
 def top_searching_clients(events: DataFrame, n: int = 20) -> DataFrame:
     """rank, client, searches, events, share, first_ts, last_ts of the top n clients.
 
-    The top n come from a distributed ordered limit; the share's denominator
-    (all search lines of the table) is one scalar aggregate.
+    One aggregate per client (lines without a client as their own group) is
+    saved once; the share's denominator (all search lines of the table) is
+    summed from it and the top n come from a distributed ordered limit.
     """
-    total = with_search_flags(events).agg(F.count_if(F.col("live") | F.col("batch"))).first()[0]
-    top = (per_client_searches(events)
+    flagged = with_search_flags(events)
+    per_group = materialize(flagged.groupBy("client").agg(
+        F.count_if(F.col("live") | F.col("batch")).alias("searches"),
+        F.count(F.lit(1)).alias("events"),
+        F.min("ingest_ts").alias("first_ts"), F.max("ingest_ts").alias("last_ts")))
+    total = per_group.agg(F.sum("searches")).first()[0]
+    top = (per_group.where(F.col("client").isNotNull())
            .orderBy(F.col("searches").desc(), F.col("client").asc())
            .limit(n))
     # At most n rows reach this window, so one partition is fine.

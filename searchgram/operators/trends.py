@@ -12,7 +12,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from searchgram.operators.common import SINGLE_TASK_BYTES, rank_within
+from searchgram.operators.common import SINGLE_TASK_BYTES, materialize, rank_within
 from searchgram.operators.intervals import sliding_spec, spark_duration, to_seconds
 
 
@@ -82,6 +82,9 @@ def expired_term_zeros(windows: DataFrame, interval="1 hour", n_window: int = 6,
     """
     length, slide, _ = sliding_spec(interval, n_window, n_slide)
     if until is None:
+        # The last window end is read from the saved windows, which the
+        # rest of the job then reuses instead of recounting the log.
+        windows = materialize(windows)
         until_us = windows.agg(F.unix_micros(F.max("window_end"))).first()[0]
         if until_us is None:
             return windows.select("window_start", "window_end", "term", "count").limit(0)
