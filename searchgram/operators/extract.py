@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from searchgram.functions.logline import LOG_TIME_PATTERN
 from searchgram.functions import (
     batch_phrase, decode_body, is_batch_search, is_live_search, live_term,
     live_term_position, log_time_of, may_hold, strip_controls, tokens_of,
@@ -175,7 +176,7 @@ def parse_access_log(events: DataFrame) -> DataFrame:
             .withColumn("protocol", protocol)
             .select(
                 "ingest_ts", "agent", "ok", "client",
-                F.try_to_timestamp(F.col("time"), F.lit("dd/MMM/yyyy:HH:mm:ss Z")).alias("log_ts"),
+                F.try_to_timestamp(F.col("time"), F.lit(LOG_TIME_PATTERN)).alias("log_ts"),
                 method.alias("method"),
                 target.alias("target"),
                 "protocol",

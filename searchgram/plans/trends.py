@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from searchgram.functions import client_of, log_time_of
+from searchgram.functions import client_of
 from searchgram.operators import extract, traffic, trends
+from searchgram.operators.trends import live_terms
 from searchgram.sources import tables
 
 INTERVAL = "1 hour"
@@ -14,22 +15,6 @@ N_WINDOW = 6
 N_SLIDE = 2
 
 
-def live_terms(events: DataFrame, clock: str = "log", param: str = "Input") -> DataFrame:
-    """ingest_ts, agent, term, ts of live searches, ``ts`` by the chosen clock.
-
-    ``log``: the line's web-server time; ``ingest``: the agent's arrival
-    stamp; ``arrival``: the engine's clock when the micro-batch (or batch
-    query) runs, the receiver-style time of a processing-time window.
-    """
-    terms = extract.extract_search_terms(events, param, keep=("line",))
-    clocks = {"log": log_time_of(F.col("line")), "ingest": F.col("ingest_ts"),
-              "arrival": F.current_timestamp()}
-    if clock not in clocks:
-        raise ValueError(f"clock must be one of {sorted(clocks)}")
-    ts = clocks[clock]
-    return terms.select("ingest_ts", "agent", "term", ts.alias("ts"))
-
-
 def _terms(spark: SparkSession, base: str, clock: str = "log") -> DataFrame:
     return live_terms(tables.log_events(spark, base), clock)
 

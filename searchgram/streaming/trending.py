@@ -6,7 +6,8 @@ passes its end (append mode). Every emitted micro-batch is ranked in
 ``foreachBatch`` (ranking is not a streaming operator) and written twice:
 
 * ``snapshots/window_end_ms=<ms>/``: the full ranking as ``(term,count)``
-  text lines in rank order, one file per window;
+  text lines in rank order (a large window spans several files, in part
+  number order);
 * ``top/window_end_ms=<ms>/``: the top ``n`` rows as Parquet.
 
 Both use dynamic partition overwrite, so a retried batch replaces its
@@ -23,13 +24,10 @@ from pyspark.sql.streaming import StreamingQuery
 
 from searchgram.functions import decode_body, is_live_search
 from searchgram.operators import trends
+from searchgram.operators.trends import live_terms
 from searchgram.operators.intervals import to_seconds
-from searchgram.plans.trends import live_terms
 from searchgram.streaming.state import has_state, open_window_counts
 
-DEFAULTS = dict(interval="1 hour", n_window=6, n_slide=2, n=5, lateness="48 hours")
-
-
 METRICS_NAME = "match_metrics"
 
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from searchgram.operators import trends
 from searchgram.operators.intervals import sliding_spec
-from searchgram.plans.trends import live_terms
+from searchgram.operators.trends import live_terms
 from tests.helpers import events
 
 EPOCH = dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc)
