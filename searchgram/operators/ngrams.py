@@ -156,3 +156,22 @@ def threshold_sweep(counts: DataFrame, thresholds=(2, 5, 10, 20, 50), k: int = 5
                               F.col(f"full{t}").cast("bigint").alias("full_origins"))
                      for t in thresholds])
     return totals.select(F.inline(rows))
+
+
+def rising_ngrams(daily: DataFrame, n: int = 10) -> DataFrame:
+    """day, rank, ngram, current, previous, rise: per day the n-grams whose
+    count rose most against the day before (0 when absent that day).
+
+    ``daily`` holds day, ngram, count. The previous day is matched by a join
+    on (ngram, day - 1); the per-day top n is a partial group limit.
+    """
+    prev = daily.select((F.col("day") + F.expr("INTERVAL 1 DAY")).cast("date").alias("day"),
+                        "ngram", F.col("count").alias("previous"))
+    joined = (daily.select("day", "ngram", F.col("count").alias("current"))
+              .join(prev, ["day", "ngram"], "left")
+              .withColumn("previous", F.coalesce("previous", F.lit(0)).cast("bigint"))
+              .withColumn("rise", F.col("current") - F.col("previous")))
+    w = Window.partitionBy("day").orderBy(F.col("rise").desc(), F.col("ngram").asc())
+    return (joined.withColumn("rank", F.row_number().over(w).cast("int"))
+            .where(F.col("rank") <= n)
+            .select("day", "rank", "ngram", "current", "previous", "rise"))

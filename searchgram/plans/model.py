@@ -202,6 +202,13 @@ def daily_ngram_counts(spark: SparkSession, base: str, max_n: int = DEFAULT_MAX_
     return spark.read.parquet(output).select("day", "ngram", "count")
 
 
+def rising_ngrams(spark: SparkSession, base: str, n: int = 10,
+                  max_n: int = DEFAULT_MAX_N) -> DataFrame:
+    """day, rank, ngram, current, previous, rise: batch-search n-grams gaining
+    most against the previous log-time day; a freshness signal for the model."""
+    return ngrams.rising_ngrams(daily_ngram_counts_of(_events(spark, base), max_n), n)
+
+
 def approx_frequent_ngrams(spark: SparkSession, base: str, max_n: int = DEFAULT_MAX_N,
                            threshold: int = DEFAULT_THRESHOLD) -> DataFrame:
     """ngram, count_est for n-grams whose count reaches the threshold.
