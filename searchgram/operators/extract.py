@@ -167,7 +167,9 @@ def parse_access_log(events: DataFrame) -> DataFrame:
     has_rest = F.instr(request, " ") > 0
     last_word = F.substring_index(request, " ", -1)
     protocol = F.when(has_rest & last_word.startswith("HTTP/"), last_word)
-    rest = F.when(has_rest, F.expr("substring(request, length(substring_index(request, ' ', 1)) + 2)"))
+    # The text after the method and its space; empty for a one-word request.
+    rest = F.when(has_rest, F.expr("substring(request, length(substring_index(request, ' ', 1)) + 2)")) \
+        .otherwise(F.when(request.isNotNull(), F.lit("")))
     target = F.when(F.col("protocol").isNotNull(),
                     F.expr("substring(rest, 1, greatest(length(rest) - length(protocol) - 1, 0))")) \
         .otherwise(F.col("rest"))

@@ -33,7 +33,8 @@ p AS (
 ),
 q AS (
   SELECT *, CASE WHEN has_rest AND starts_with(last_word, 'HTTP/') THEN last_word END AS protocol,
-         CASE WHEN has_rest THEN substr(request, length(split_part(request, ' ', 1)) + 2) END AS rest
+         CASE WHEN has_rest THEN substr(request, length(split_part(request, ' ', 1)) + 2)
+              WHEN request IS NOT NULL THEN '' END AS rest
   FROM p
 )
 SELECT ingest_ts, agent, ok, client,

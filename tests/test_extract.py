@@ -162,3 +162,9 @@ def test_text_log_stream(spark, tmp_dir):
          .option("checkpointLocation", os.path.join(tmp_dir, "ck")).trigger(availableNow=True).start())
     q.awaitTermination()
     assert [r["term"] for r in spark.table("text_log_terms").collect()] == ["nut"]
+
+
+def test_one_word_request_has_empty_target(spark):
+    df = events(spark, ['10.0.0.1 - - [01/Mar/2026:00:00:00 +0000] "GET" 400 0 "-" "-" "-"'])
+    r = extract.parse_access_log(df).first()
+    assert r["ok"] and r["method"] == "GET" and r["target"] == "" and r["protocol"] is None
