@@ -2,23 +2,25 @@
 
 A store folder holds
 
-* ``day_counts/day=...``   the n-gram counts of each ingest day (one scan
-                           of the log writes all pending days at once);
-* ``totals/through=DAY``   the running totals after merging DAY;
-* ``served/through=DAY``   the served table after that day's model upsert;
-* ``merged/day=DAY``       a marker written last, once a day is merged.
-
-Each merge reads only its day's partition and the previous totals and
-writes a new version, so lineage never grows across days. A day that has a
-marker is skipped, so rerunning a day changes nothing; a day interrupted
-before its marker is redone from the same inputs and overwrites the same
-version.
+* ``day_counts/<run>/day=...``  the n-gram counts of each pending ingest day,
+                                staged by one scan of the log per run;
+* ``totals/<day>-<attempt>``    the running totals after merging that day;
+* ``served/<day>-<attempt>``    the served table after that day's upsert;
+* ``merged/<day>.<attempt>``    an empty marker written last, naming the
+                                attempt whose folders hold the day's result.
+
+Every write goes to a new folder and nothing is overwritten or deleted; the
+marker makes a day's result visible at once. A day with a marker is skipped,
+so rerunning it changes nothing; a day interrupted before its marker is
+redone into a new attempt. Each merge reads only its day's counts and the
+previous totals, so lineage never grows across days.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 import os
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -54,22 +56,30 @@ class NgramStore:
         self.spark = spark
         self.root = root
         self.max_n = ngrams.check_max_n(max_n)
+        self.staged: str | None = None
 
     def _p(self, *parts: str) -> str:
         return os.path.join(self.root, *parts)
 
-    def merged_days(self) -> list:
-        """Days already merged, in order (a short list: one marker file per day)."""
+    def _markers(self) -> dict:
+        """{day: attempt} from the marker files ``merged/<day>.<attempt>``."""
         fs, hpath = _fs(self.spark, self._p("merged"))
         if not fs.exists(hpath):
-            return []
-        names = [st.getPath().getName() for st in fs.listStatus(hpath)]
-        return sorted(dt.date.fromisoformat(n[len("day="):]) for n in names if n.startswith("day="))
+            return {}
+        found = {}
+        for st in fs.listStatus(hpath):
+            day, _, attempt = st.getPath().getName().partition(".")
+            found.setdefault(dt.date.fromisoformat(day), []).append(attempt)
+        return {day: sorted(attempts)[0] for day, attempts in found.items()}
+
+    def merged_days(self) -> list:
+        """Days already merged, in order (a short list: one marker file per day)."""
+        return sorted(self._markers())
 
-    def _mark_merged(self, day) -> None:
-        """Record ``day`` as merged: an empty marker file, created last."""
-        fs, hpath = _fs(self.spark, self._p("merged", f"day={day}"))
-        fs.create(hpath, True).close()
+    def _mark_merged(self, day, attempt: str) -> None:
+        """Record ``day`` as merged by ``attempt``: an empty marker file, created last."""
+        fs, hpath = _fs(self.spark, self._p("merged", f"{day}.{attempt}"))
+        fs.create(hpath, False).close()
 
     def stage_day_counts(self, events: DataFrame) -> list:
         """Count the n-grams of every not yet merged ingest day in one pass.
@@ -87,9 +97,9 @@ class NgramStore:
                           .distinct().collect())
         pending = [d for d in all_days if d not in done]
         if pending:
+            self.staged = self._p("day_counts", uuid.uuid4().hex)
             (counts.where(F.col("day").isin(pending))
-             .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-             .partitionBy("day").parquet(self._p("day_counts")))
+             .write.partitionBy("day").parquet(self.staged))
         return pending
 
     def totals(self, through=None) -> DataFrame:
@@ -99,12 +109,14 @@ class NgramStore:
             through = days[-1] if days else None
         if through is None:
             return self.spark.createDataFrame([], TOTALS_SCHEMA)
-        return self.spark.read.schema(TOTALS_SCHEMA).parquet(self._p("totals", f"through={through}"))
+        attempt = self._markers()[through]
+        return self.spark.read.schema(TOTALS_SCHEMA).parquet(self._p("totals", f"{through}-{attempt}"))
 
     def served(self, initial: DataFrame | None = None) -> DataFrame | None:
         """The served table after the last merged day (``initial`` before any)."""
-        for d in reversed(self.merged_days()):
-            path = self._p("served", f"through={d}")
+        markers = self._markers()
+        for d in sorted(markers, reverse=True):
+            path = self._p("served", f"{d}-{markers[d]}")
             if _path_exists(self.spark, path):
                 return self.spark.read.parquet(path)
         return initial
@@ -117,9 +129,11 @@ class NgramStore:
         done = self.merged_days()
         if day in done:
             return False
+        if self.staged is None:
+            raise RuntimeError("stage_day_counts must run before merge_day")
         prev = done[-1] if done else None
         old = self.totals(prev).alias("o")
-        new = (self.spark.read.parquet(self._p("day_counts"))
+        new = (self.spark.read.parquet(self.staged)
                .where(F.col("day") == F.lit(day)).select("ngram", "count").alias("d"))
         merged = old.join(new, "ngram", "full_outer").select(
             "ngram",
@@ -128,15 +142,16 @@ class NgramStore:
             F.coalesce(F.col("o.first_day"), F.lit(day)).alias("first_day"),
             F.when(F.col("d.count").isNotNull(), F.lit(day)).otherwise(F.col("o.last_day"))
             .alias("last_day"))
-        totals_path = self._p("totals", f"through={day}")
-        merged.write.mode("overwrite").parquet(totals_path)
+        attempt = uuid.uuid4().hex[:12]
+        totals_path = self._p("totals", f"{day}-{attempt}")
+        merged.write.parquet(totals_path)
         if served_initial is not None:
             current = self.served(served_initial)
-            model = ngrams.build_model(self.spark.read.parquet(totals_path).select("ngram", "count"),
-                                       threshold, k)
-            upserted = served_ops.upsert_served(current, model)
-            upserted.write.mode("overwrite").parquet(self._p("served", f"through={day}"))
-        self._mark_merged(day)
+            model = ngrams.build_model(self.spark.read.parquet(totals_path)
+                                       .select("ngram", "count"), threshold, k)
+            served_ops.upsert_served(current, model).write.parquet(
+                self._p("served", f"{day}-{attempt}"))
+        self._mark_merged(day, attempt)
         return True
 
 

@@ -58,6 +58,9 @@ def checkpoint_root(spark: SparkSession) -> str:
     root = sc.getCheckpointDir()
     if not root:
         root = spark.conf.get("spark.checkpoint.dir", None)
+        if root:
+            sc.setCheckpointDir(root)
+            root = sc.getCheckpointDir() or root
     if not root:
         if not sc.master.startswith("local"):
             raise RuntimeError(
