@@ -22,7 +22,7 @@ BATCH_CASES = [
 ]
 
 
-def test_batch_tokens_follow_the_reference_rules(spark):
+def test_batch_tokens_follow_the_batch_rules(spark):
     df = events(spark, [batch_line(r) for r, _ in BATCH_CASES])
     got = [r["tokens"] for r in extract.normalize_search_tokens(df).orderBy("ingest_ts").collect()]
     assert got == [t for _, t in BATCH_CASES]
