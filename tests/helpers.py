@@ -1,4 +1,9 @@
-"""Builders for small hand-made inputs."""
+"""Builders for small hand-made inputs.
+
+Every log line, host and body built here or in the tests is made up for the
+tests; some bodies are deliberately corrupted (cut lines, bytes that are not
+UTF-8) to exercise the junk handling.
+"""
 
 from __future__ import annotations
 

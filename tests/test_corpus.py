@@ -1,5 +1,8 @@
 """Question-pair triage and replay-free tokenizing."""
 
+# All inputs below are made up for the tests (log lines, hosts, counts,
+# corpus lines); some are deliberately malformed.
+
 from __future__ import annotations
 
 from searchgram.operators import corpus

@@ -1,5 +1,8 @@
 """Search extraction, tokenizing and log-line parsing on hand-made lines."""
 
+# All inputs below are made up for the tests (log lines, hosts, counts,
+# corpus lines); some are deliberately malformed.
+
 from __future__ import annotations
 
 import datetime as dt

@@ -1,5 +1,8 @@
 """Day-by-day n-gram totals and served-model refresh."""
 
+# All inputs below are made up for the tests (log lines, hosts, counts,
+# corpus lines); some are deliberately malformed.
+
 from __future__ import annotations
 
 import datetime as dt

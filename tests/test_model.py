@@ -1,5 +1,8 @@
 """N-gram counting and the autocomplete model on a small phrase set."""
 
+# All inputs below are made up for the tests (log lines, hosts, counts,
+# corpus lines); some are deliberately malformed.
+
 from __future__ import annotations
 
 import os

@@ -1,5 +1,8 @@
 """Traffic reports on small inputs with repeats, nulls and junk."""
 
+# All inputs below are made up for the tests (log lines, hosts, counts,
+# corpus lines); some are deliberately malformed.
+
 from __future__ import annotations
 
 import datetime as dt

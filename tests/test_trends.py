@@ -1,5 +1,8 @@
 """Interval and sliding-window term counts on a burst pattern."""
 
+# All inputs below are made up for the tests (log lines, hosts, counts,
+# corpus lines); some are deliberately malformed.
+
 from __future__ import annotations
 
 import datetime as dt
