@@ -39,6 +39,13 @@ def build_session(master: str | None = None, app_name: str = "searchgram",
     return spark
 
 
+def require_utc(spark: SparkSession) -> None:
+    """Day, hour and folder-name buckets are defined in UTC; Spark derives
+    them in the session time zone, so the readers pin it to UTC."""
+    if spark.conf.get("spark.sql.session.timeZone", None) != "UTC":
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+
+
 def apply_session_defaults(spark: SparkSession) -> None:
     """Pin the runtime settings the jobs depend on (time zone above all)."""
     for key, value in SESSION_DEFAULTS.items():

@@ -16,6 +16,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+from searchgram.session import require_utc
+
 LOG_EVENTS_SCHEMA = T.StructType([
     T.StructField("ingest_ts", T.TimestampType()),
     T.StructField("agent", T.StringType()),
@@ -52,6 +54,7 @@ def table_path(base: str, name: str) -> str:
 
 def read_table(spark: SparkSession, base: str, name: str) -> DataFrame:
     """Read one table of ``base`` with its declared schema."""
+    require_utc(spark)
     return spread(spark.read.schema(SCHEMAS[name]).parquet(table_path(base, name)))
 
 
@@ -94,6 +97,7 @@ def stream_log_events(spark: SparkSession, path: str,
     New files dropped into a folder are picked up in order of modification
     time; ``max_files_per_trigger`` bounds each micro-batch.
     """
+    require_utc(spark)
     reader = spark.readStream.schema(LOG_EVENTS_SCHEMA)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", int(max_files_per_trigger))
