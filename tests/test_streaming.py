@@ -112,6 +112,14 @@ def test_fan_out_delivers_each_event_to_both(spark, sf0001, tmp_dir):
     got = dict(map(tuple, jobs.log_fan_out_stream(spark, sf0001, tmp_dir).collect()))
     total = tables.log_events(spark, sf0001).count()
     assert got == {"archive": total, "trending": total}
+    # Each branch equals its job run alone on the same table.
+    alone = os.path.join(tmp_dir, "alone")
+    jobs.log_archive_stream(spark, sf0001, os.path.join(alone, "archive"))
+    assert rows(archive.read_archive(spark, os.path.join(tmp_dir, "archive"))) == \
+        rows(archive.read_archive(spark, os.path.join(alone, "archive", "out")))
+    jobs.trending_terms_stream(spark, sf0001, os.path.join(alone, "trending"))
+    assert rows(trending.read_top(spark, os.path.join(tmp_dir, "trending"))) == \
+        rows(trending.read_top(spark, os.path.join(alone, "trending", "out")))
 
 
 def test_counters_reported_while_streaming(spark, sf0001, staged, tmp_dir):
