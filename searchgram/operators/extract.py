@@ -146,7 +146,9 @@ def parse_access_log(events: DataFrame) -> DataFrame:
     rewritten = F.regexp_replace(F.col("line"), ACCESS_LOG_PATTERN, replacement)
     base = base.withColumn("rewritten", rewritten).withColumn(
         "ok", F.coalesce(F.col("rewritten") != F.col("line"), F.lit(False)))
-    parts = F.split(F.substring(F.col("rewritten"), 2, 1 << 30), _SEP, -1)
+    # The split is its own column, computed once per row for all nine fields.
+    base = base.withColumn("parts", F.split(F.substring(F.col("rewritten"), 2, 1 << 30), _SEP, -1))
+    parts = F.col("parts")
     simple = F.size(parts) == len(_FIELDS)
     # The three trailing quoted fields travel together; the line then ends
     # with a quote, otherwise with the digits of bytes.
