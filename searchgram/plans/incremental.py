@@ -72,6 +72,14 @@ class NgramStore:
             found.setdefault(dt.date.fromisoformat(day), []).append(attempt)
         return {day: sorted(attempts)[0] for day, attempts in found.items()}
 
+    def _result_path(self, kind: str, day) -> str:
+        """Folder of ``kind`` (totals or served) holding the result through ``day``."""
+        attempt = self._markers()[day]
+        if attempt.startswith("in-"):
+            last, _, attempt = attempt[len("in-"):].rpartition("-")
+            day = last
+        return self._p(kind, f"{day}-{attempt}")
+
     def merged_days(self) -> list:
         """Days already merged, in order (a short list: one marker file per day)."""
         return sorted(self._markers())
@@ -109,14 +117,12 @@ class NgramStore:
             through = days[-1] if days else None
         if through is None:
             return self.spark.createDataFrame([], TOTALS_SCHEMA)
-        attempt = self._markers()[through]
-        return self.spark.read.schema(TOTALS_SCHEMA).parquet(self._p("totals", f"{through}-{attempt}"))
+        return self.spark.read.schema(TOTALS_SCHEMA).parquet(self._result_path("totals", through))
 
     def served(self, initial: DataFrame | None = None) -> DataFrame | None:
         """The served table after the last merged day (``initial`` before any)."""
-        markers = self._markers()
-        for d in sorted(markers, reverse=True):
-            path = self._p("served", f"{d}-{markers[d]}")
+        for d in reversed(self.merged_days()):
+            path = self._result_path("served", d)
             if _path_exists(self.spark, path):
                 return self.spark.read.parquet(path)
         return initial
@@ -126,55 +132,85 @@ class NgramStore:
         """Merge one staged day into the totals; with ``served_initial`` also
         rebuild the model and upsert it into the served table. Returns False
         when the day was merged before (nothing changes)."""
+        return self.merge_days([day], served_initial, threshold, k)
+
+    def merge_days(self, days: list, served_initial: DataFrame | None = None,
+                   threshold: int = 10, k: int = 5) -> bool:
+        """Merge several staged days in one upsert (for backfills).
+
+        The totals after the step equal merging the days one by one; the
+        served table gets one upsert with the model of the step's totals.
+        Days merged before are left out; returns False if none remain.
+        """
         done = self.merged_days()
-        if day in done:
+        days = sorted(d for d in days if d not in done)
+        if not days:
             return False
         if self.staged is None:
-            raise RuntimeError("stage_day_counts must run before merge_day")
+            raise RuntimeError("stage_day_counts must run before merging")
         prev = done[-1] if done else None
         old = self.totals(prev).alias("o")
         new = (self.spark.read.parquet(self.staged)
-               .where(F.col("day") == F.lit(day)).select("ngram", "count").alias("d"))
+               .where(F.col("day").isin(days))
+               .groupBy("ngram").agg(F.sum("count").alias("count"),
+                                     F.min("day").alias("first_day"),
+                                     F.max("day").alias("last_day"))
+               .alias("d"))
         merged = old.join(new, "ngram", "full_outer").select(
             "ngram",
             (F.coalesce(F.col("o.count"), F.lit(0)) + F.coalesce(F.col("d.count"), F.lit(0)))
             .cast("bigint").alias("count"),
-            F.coalesce(F.col("o.first_day"), F.lit(day)).alias("first_day"),
-            F.when(F.col("d.count").isNotNull(), F.lit(day)).otherwise(F.col("o.last_day"))
-            .alias("last_day"))
+            F.coalesce(F.col("o.first_day"), F.col("d.first_day")).alias("first_day"),
+            F.coalesce(F.col("d.last_day"), F.col("o.last_day")).alias("last_day"))
         attempt = uuid.uuid4().hex[:12]
-        totals_path = self._p("totals", f"{day}-{attempt}")
+        last = days[-1]
+        totals_path = self._p("totals", f"{last}-{attempt}")
         merged.write.parquet(totals_path)
         if served_initial is not None:
             current = self.served(served_initial)
             model = ngrams.build_model(self.spark.read.parquet(totals_path)
                                        .select("ngram", "count"), threshold, k)
             served_ops.upsert_served(current, model).write.parquet(
-                self._p("served", f"{day}-{attempt}"))
-        self._mark_merged(day, attempt)
+                self._p("served", f"{last}-{attempt}"))
+        # Markers last; the step's last day names the result folders, and
+        # earlier days of the step are recorded as merged into it.
+        for day in days[:-1]:
+            self._mark_merged(day, f"in-{last}-{attempt}")
+        self._mark_merged(last, attempt)
         return True
 
 
 def _run(spark: SparkSession, events: DataFrame, root: str, max_n: int,
-         served_initial: DataFrame | None = None, threshold: int = 10, k: int = 5) -> NgramStore:
+         served_initial: DataFrame | None = None, threshold: int = 10, k: int = 5,
+         days_per_step: int = 1) -> NgramStore:
     store = NgramStore(spark, root, max_n)
-    for day in store.stage_day_counts(events):
-        store.merge_day(day, served_initial, threshold, k)
+    pending = store.stage_day_counts(events)
+    for i in range(0, len(pending), max(1, days_per_step)):
+        store.merge_days(pending[i:i + days_per_step], served_initial, threshold, k)
     return store
 
 
 def incremental_ngram_totals(spark: SparkSession, base: str, store_path: str | None = None,
-                             max_n: int = 3) -> DataFrame:
-    """ngram, count, first_day, last_day after merging every ingest day in order."""
+                             max_n: int = 3, days_per_step: int = 1) -> DataFrame:
+    """ngram, count, first_day, last_day after merging every ingest day in order.
+
+    ``days_per_step`` > 1 merges that many days per upsert when backfilling.
+    """
     root = store_path or work_dir(spark, "ngram-store")
-    store = _run(spark, tables.log_events(spark, base), root, max_n)
+    store = _run(spark, tables.log_events(spark, base), root, max_n, days_per_step=days_per_step)
     return store.totals()
 
 
 def daily_model_refresh(spark: SparkSession, base: str, store_path: str | None = None,
-                        max_n: int = 3, threshold: int = 10, k: int = 5) -> DataFrame:
-    """origin, predict, count: the served table after each day's model upsert."""
+                        max_n: int = 3, threshold: int = 10, k: int = 5,
+                        days_per_step: int = 1) -> DataFrame:
+    """origin, predict, count: the served table after each day's model upsert.
+
+    Totals only grow, so origins never leave the model and the final table
+    is the same whatever ``days_per_step`` a backfill uses.
+    """
     root = store_path or work_dir(spark, "model-store")
     initial = tables.served_predictions(spark, base)
-    store = _run(spark, tables.log_events(spark, base), root, max_n, initial, threshold, k)
+    store = _run(spark, tables.log_events(spark, base), root, max_n, initial, threshold, k,
+                 days_per_step)
     return store.served(initial).select("origin", "predict", "count")

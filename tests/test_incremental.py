@@ -58,3 +58,16 @@ def test_daily_refresh_ends_with_the_full_model(spark, tmp_dir):
     expected = sorted(map(tuple, served_ops.upsert_served(served, model_of(events, 3, 10, 5)).collect()))
     assert got == expected
     assert ("old", "word", 10) in got and ("red", "cap", 50) not in got
+
+
+def test_backfill_steps_give_the_same_totals(spark, tmp_dir):
+    events = _events(spark)
+    one = incremental.NgramStore(spark, os.path.join(tmp_dir, "one"))
+    for day in one.stage_day_counts(events):
+        one.merge_day(day)
+    many = incremental.NgramStore(spark, os.path.join(tmp_dir, "many"))
+    pending = many.stage_day_counts(events)
+    assert many.merge_days(pending[:2]) and many.merge_days(pending)
+    assert not many.merge_days(pending)
+    assert many.merged_days() == sorted(DAYS)
+    assert sorted(map(tuple, many.totals().collect())) == sorted(map(tuple, one.totals().collect()))
