@@ -161,15 +161,6 @@ def search_volume_hourly(events: DataFrame) -> DataFrame:
         F.sum("n").alias("searches"), F.count("client").alias("clients"))
 
 
-def per_client_searches(events: DataFrame) -> DataFrame:
-    """client, searches, events, first_ts, last_ts for lines with a client."""
-    flagged = with_search_flags(events).where(F.col("client").isNotNull())
-    return flagged.groupBy("client").agg(
-        F.count_if(F.col("live") | F.col("batch")).alias("searches"),
-        F.count(F.lit(1)).alias("events"),
-        F.min("ingest_ts").alias("first_ts"), F.max("ingest_ts").alias("last_ts"))
-
-
 def top_searching_clients(events: DataFrame, n: int = 20) -> DataFrame:
     """rank, client, searches, events, share, first_ts, last_ts of the top n clients.
 
