@@ -67,7 +67,8 @@ def sliding_term_counts(terms: DataFrame, interval="1 hour", n_window: int = 6,
 
 
 def rank_window_terms(windows: DataFrame, key: str = "window_end",
-                      single_task_bytes: int | None = SINGLE_TASK_BYTES) -> DataFrame:
+                      single_task_bytes: int | None = SINGLE_TASK_BYTES,
+                      known_rows: int | None = None) -> DataFrame:
     """Add ``rank``: count descending, then term ascending, within each window.
 
     This is the full ranking of every window. On large inputs it is
@@ -76,7 +77,7 @@ def rank_window_terms(windows: DataFrame, key: str = "window_end",
     (see ``rank_within``).
     """
     return rank_within(windows, [key], [F.col("count").desc(), F.col("term").asc()], "rank",
-                       single_task_bytes)
+                       single_task_bytes, known_rows)
 
 
 def top_window_terms(windows: DataFrame, n: int = 5) -> DataFrame:

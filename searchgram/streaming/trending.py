@@ -79,7 +79,13 @@ class WindowRankingWriter:
         # state update) is computed once.
         windows = windows.persist()
         try:
-            ranked = (trends.rank_window_terms(windows)
+            # The cached batch's row count (not the plan estimate, which
+            # knows nothing of windows released from state) picks the
+            # ranking method.
+            rows = windows.count()
+            if rows == 0:
+                return
+            ranked = (trends.rank_window_terms(windows, known_rows=rows)
                       .withColumn("window_end_ms", F.unix_millis("window_end")))
             (ranked.sortWithinPartitions("window_end_ms", "rank")
              .select(F.format_string("(%s,%d)", "term", "count").alias("value"), "window_end_ms")
