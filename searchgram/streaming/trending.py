@@ -8,17 +8,20 @@ passes its end (append mode). Every emitted micro-batch is ranked in
 * ``snapshots/window_end_ms=<ms>/``: the full ranking as ``(term,count)``
   text lines in rank order (a large window spans several files, in part
   number order);
-* ``top/window_end_ms=<ms>/``: the top ``n`` rows as Parquet.
+* ``top/batch=<batch id>/``: the top ``n`` rows of the windows that batch
+  closed, as one small Parquet file.
 
-Both use dynamic partition overwrite, so a retried batch replaces its
-windows' folders instead of adding lines.
+Snapshots use dynamic partition overwrite, so a retried batch replaces its
+windows' folders instead of adding lines; a retried batch rewrites its own
+``batch=`` folder, and readers take each window's rows from the latest
+batch that reported it.
 """
 
 from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -69,9 +72,9 @@ class WindowRankingWriter:
         self.n = n
 
     def __call__(self, windows: DataFrame, batch_id: int) -> None:
-        self.write(windows)
+        self.write(windows, batch_tag(batch_id))
 
-    def write(self, windows: DataFrame) -> None:
+    def write(self, windows: DataFrame, tag: str) -> None:
         # The ranking comes out range-partitioned in (window, rank) order, so
         # a large window is written by several tasks whose files, in part
         # number order, hold the lines in rank order.
@@ -91,10 +94,11 @@ class WindowRankingWriter:
              .select(F.format_string("(%s,%d)", "term", "count").alias("value"), "window_end_ms")
              .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
              .partitionBy("window_end_ms").text(os.path.join(self.output, "snapshots")))
+            # At most n rows per window closed in this batch: one file.
             (ranked.where(F.col("rank") <= self.n)
-             .select("window_start", "window_end", "rank", "term", "count", "window_end_ms")
-             .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-             .partitionBy("window_end_ms").parquet(os.path.join(self.output, "top")))
+             .select("window_start", "window_end", "rank", "term", "count")
+             .coalesce(1)
+             .write.mode("overwrite").parquet(os.path.join(self.output, "top", f"batch={tag}")))
         finally:
             windows.unpersist()
 
@@ -119,6 +123,23 @@ def start_trending(events: DataFrame, checkpoint: str, output: str, interval="1
     return writer.start()
 
 
+def batch_tag(batch_id: int, suffix: str = "") -> str:
+    """Folder tag of a micro-batch; tags sort in batch order."""
+    return f"{int(batch_id):012d}{suffix}"
+
+
+def last_committed_batch(spark: SparkSession, checkpoint: str) -> int:
+    """Id of the last micro-batch the checkpoint has committed (-1 if none)."""
+    jvm = spark.sparkContext._jvm
+    path = jvm.org.apache.hadoop.fs.Path(checkpoint.rstrip("/") + "/commits")
+    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(path):
+        return -1
+    ids = [int(st.getPath().getName()) for st in fs.listStatus(path)
+           if st.getPath().getName().isdigit()]
+    return max(ids, default=-1)
+
+
 def close_open_windows(spark: SparkSession, checkpoint: str, output: str, n: int = 5) -> int:
     """After a finite input has ended, write the windows still held as state.
 
@@ -132,16 +153,26 @@ def close_open_windows(spark: SparkSession, checkpoint: str, output: str, n: int
     try:
         count = rows.count()
         if count:
-            WindowRankingWriter(output, n).write(rows)
+            # Sorts after the last committed batch and before the next one.
+            tag = batch_tag(last_committed_batch(spark, checkpoint), ".open")
+            WindowRankingWriter(output, n).write(rows, tag)
         return count
     finally:
         rows.unpersist()
 
 
 def read_top(spark: SparkSession, output: str) -> DataFrame:
-    """window_start, window_end, rank, term, count of every reported window."""
-    return spark.read.parquet(os.path.join(output, "top")).select(
-        "window_start", "window_end", "rank", "term", "count")
+    """window_start, window_end, rank, term, count of every reported window.
+
+    A window reported by several batches (provisionally at the end of a
+    finite input, then again after a resume) is taken from the latest.
+    """
+    top = (spark.read.schema("window_start timestamp, window_end timestamp, rank int, "
+                             "term string, count bigint, batch string")
+           .parquet(os.path.join(output, "top")))
+    latest = F.max("batch").over(Window.partitionBy("window_end"))
+    return (top.withColumn("latest", latest).where(F.col("batch") == F.col("latest"))
+            .select("window_start", "window_end", "rank", "term", "count"))
 
 
 SNAPSHOT_LINE = r"^\((.*),([0-9]+)\)$"
