@@ -130,3 +130,26 @@ def test_counters_reported_while_streaming(spark, sf0001, staged, tmp_dir):
     totals = trending.counter_totals(q)
     batch = traffic.match_metrics(spark, sf0001).first()
     assert totals == {"events": batch["events"], "searches": batch["searches"]}
+
+
+def test_provisional_windows_are_replaced_after_resume(spark, sf0001, staged, tmp_dir):
+    import shutil
+    feed = os.path.join(tmp_dir, "feed")
+    os.makedirs(feed)
+    parts = sorted(f for f in os.listdir(staged) if f.endswith(".parquet"))
+    ck, out = os.path.join(tmp_dir, "ck"), os.path.join(tmp_dir, "out")
+
+    def run():
+        q = trending.start_trending(tables.stream_log_events(spark, feed), ck, out)
+        q.awaitTermination()
+        trending.close_open_windows(spark, ck, out)
+
+    for name in parts[:2]:
+        shutil.copy2(os.path.join(staged, name), feed)
+    run()
+    for name in parts[2:]:
+        shutil.copy2(os.path.join(staged, name), feed)
+    run()
+    assert rows(trending.read_top(spark, out)) == rows(trend_plans.top_window_terms(spark, sf0001))
+    got = trending.read_window_counts(spark, out)
+    assert rows(got) == rows(trend_plans.sliding_term_counts(spark, sf0001))
