@@ -153,3 +153,19 @@ def test_provisional_windows_are_replaced_after_resume(spark, sf0001, staged, tm
     assert rows(trending.read_top(spark, out)) == rows(trend_plans.top_window_terms(spark, sf0001))
     got = trending.read_window_counts(spark, out)
     assert rows(got) == rows(trend_plans.sliding_term_counts(spark, sf0001))
+
+
+def test_arrival_windows_rank_by_arrival_batch(spark, sf0001, tmp_dir):
+    from pyspark.sql import functions as F
+    from searchgram.operators import extract
+    got = jobs.trending_terms_arrival_batches(spark, sf0001, tmp_dir, n=5)
+    # One micro-batch: every event arrives at the same engine instant, so each
+    # window holding it ranks the table's live terms overall.
+    terms = extract.extract_search_terms(tables.log_events(spark, sf0001))
+    overall = (terms.groupBy("term").count()
+               .orderBy(F.col("count").desc(), F.col("term").asc()).limit(5).collect())
+    expected = [(r["term"], r["count"]) for r in overall]
+    by_window = {}
+    for r in got.orderBy("window_end", "rank").collect():
+        by_window.setdefault(r["window_end"], []).append((r["term"], r["count"]))
+    assert by_window and all(v == expected for v in by_window.values())
