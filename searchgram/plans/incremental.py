@@ -57,12 +57,21 @@ class NgramStore:
         self.root = root
         self.max_n = ngrams.check_max_n(max_n)
         self.staged: str | None = None
+        self._marker_cache: dict | None = None
 
     def _p(self, *parts: str) -> str:
         return os.path.join(self.root, *parts)
 
     def _markers(self) -> dict:
-        """{day: attempt} from the marker files ``merged/<day>.<attempt>``."""
+        """{day: attempt} from the marker files ``merged/<day>.<attempt>``.
+
+        Listed once and kept until this store writes a new marker.
+        """
+        if self._marker_cache is None:
+            self._marker_cache = self._list_markers()
+        return self._marker_cache
+
+    def _list_markers(self) -> dict:
         fs, hpath = _fs(self.spark, self._p("merged"))
         if not fs.exists(hpath):
             return {}
@@ -88,6 +97,7 @@ class NgramStore:
         """Record ``day`` as merged by ``attempt``: an empty marker file, created last."""
         fs, hpath = _fs(self.spark, self._p("merged", f"{day}.{attempt}"))
         fs.create(hpath, False).close()
+        self._marker_cache = None
 
     def stage_day_counts(self, events: DataFrame) -> list:
         """Count the n-grams of every not yet merged ingest day in one pass.
