@@ -39,12 +39,17 @@ def stamp_time(events: DataFrame, clock: str = "log") -> DataFrame:
     return events.select("ingest_ts", "agent", line.alias("line"), ts.alias("ts"))
 
 
-def extract_search_phrases(events: DataFrame, param: str = "input") -> DataFrame:
+def extract_search_phrases(events: DataFrame, param: str = "input",
+                           url_decode: bool = False) -> DataFrame:
     """ingest_ts, agent, phrase for every batch search line.
 
     The line is the body read as UTF-8 and stripped of control characters and
     spaces at both ends; it is a search when it holds ``?<param>=`` anywhere.
+    With ``url_decode`` the value ends at whitespace or ``&`` as well and is
+    URL-decoded (see ``url_decoded_phrases``).
     """
+    if url_decode:
+        return url_decoded_phrases(events, param)
     line = strip_controls(decode_body(F.col("body")))
     return (events
             .where(may_hold(F.col("body"), param))

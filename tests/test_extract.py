@@ -171,3 +171,9 @@ def test_one_word_request_has_empty_target(spark):
     df = events(spark, ['10.0.0.1 - - [01/Mar/2026:00:00:00 +0000] "GET" 400 0 "-" "-" "-"'])
     r = extract.parse_access_log(df).first()
     assert r["ok"] and r["method"] == "GET" and r["target"] == "" and r["protocol"] is None
+
+
+def test_url_decode_option(spark):
+    df = events(spark, [batch_line("GET /r?input=red%20bolt&page=2 HTTP/1.1")])
+    assert extract.extract_search_phrases(df).first()["phrase"] == "red%20bolt&page"
+    assert extract.extract_search_phrases(df, url_decode=True).first()["phrase"] == "red bolt"
