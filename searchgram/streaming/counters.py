@@ -21,7 +21,7 @@ from pyspark.sql.streaming import StreamingQuery
 from searchgram.operators import extract, ngrams
 from searchgram.operators.intervals import to_seconds
 from searchgram.operators.traffic import event_identity, fill_interval_counts
-from searchgram.streaming.state import has_state
+from searchgram.streaming.state import has_state, path_exists
 
 
 class BatchFolderWriter:
@@ -81,6 +81,8 @@ def close_open_intervals(spark: SparkSession, checkpoint: str, output: str) -> i
 def read_event_counts(spark: SparkSession, output: str, interval="1 minute") -> DataFrame:
     """interval_start, events from the sink, zero rows for idle intervals."""
     seconds = to_seconds(interval)
+    if not path_exists(spark, output):
+        return spark.createDataFrame([], "interval_start timestamp, events bigint")
     counts = (spark.read.parquet(output).groupBy("interval_start")
               .agg(F.max("events").alias("events")))
     return fill_interval_counts(counts, "interval_start", seconds, ["events"])
@@ -96,6 +98,8 @@ def start_ngram_totals(events: DataFrame, checkpoint: str, output: str, max_n: i
 
 def read_ngram_totals(spark: SparkSession, output: str) -> DataFrame:
     """ngram, count: the latest total of every n-gram seen so far."""
+    if not path_exists(spark, output):
+        return spark.createDataFrame([], "ngram string, count bigint")
     return spark.read.parquet(output).groupBy("ngram").agg(F.max("count").alias("count"))
 
 
@@ -113,4 +117,7 @@ def start_dedupe(events: DataFrame, checkpoint: str, output: str, lateness: str
 
 
 def read_dedupe_output(spark: SparkSession, output: str) -> DataFrame:
+    """ingest_ts, agent, body of the de-duplicated stream."""
+    if not path_exists(spark, output):
+        return spark.createDataFrame([], "ingest_ts timestamp, agent string, body binary")
     return spark.read.parquet(output).select("ingest_ts", "agent", "body")

@@ -29,7 +29,7 @@ from searchgram.functions import decode_body, is_live_search
 from searchgram.operators import trends
 from searchgram.operators.trends import live_terms
 from searchgram.operators.intervals import to_seconds
-from searchgram.streaming.state import has_state, open_window_counts
+from searchgram.streaming.state import has_state, open_window_counts, path_exists
 
 METRICS_NAME = "match_metrics"
 
@@ -167,9 +167,12 @@ def read_top(spark: SparkSession, output: str) -> DataFrame:
     A window reported by several batches (provisionally at the end of a
     finite input, then again after a resume) is taken from the latest.
     """
-    top = (spark.read.schema("window_start timestamp, window_end timestamp, rank int, "
-                             "term string, count bigint, batch string")
-           .parquet(os.path.join(output, "top")))
+    schema = ("window_start timestamp, window_end timestamp, rank int, "
+              "term string, count bigint, batch string")
+    path = os.path.join(output, "top")
+    if not path_exists(spark, path):
+        return spark.createDataFrame([], schema).drop("batch")
+    top = spark.read.schema(schema).parquet(path)
     latest = F.max("batch").over(Window.partitionBy("window_end"))
     return (top.withColumn("latest", latest).where(F.col("batch") == F.col("latest"))
             .select("window_start", "window_end", "rank", "term", "count"))
@@ -184,8 +187,11 @@ def read_snapshots(spark: SparkSession, output: str) -> DataFrame:
     Lines are stored in rank order; the rank is recovered by the same order
     (count descending, term ascending).
     """
+    path = os.path.join(output, "snapshots")
+    if not path_exists(spark, path):
+        return spark.createDataFrame([], "window_end_ms bigint, term string, count bigint, rank int")
     raw = (spark.read.schema("value string, window_end_ms bigint")
-           .option("lineSep", "\n").text(os.path.join(output, "snapshots")))
+           .option("lineSep", "\n").text(path))
     rows = raw.select("window_end_ms",
                       F.regexp_extract("value", SNAPSHOT_LINE, 1).alias("term"),
                       F.regexp_extract("value", SNAPSHOT_LINE, 2).cast("bigint").alias("count"))

@@ -169,3 +169,15 @@ def test_arrival_windows_rank_by_arrival_batch(spark, sf0001, tmp_dir):
     for r in got.orderBy("window_end", "rank").collect():
         by_window.setdefault(r["window_end"], []).append((r["term"], r["count"]))
     assert by_window and all(v == expected for v in by_window.values())
+
+
+def test_stream_without_live_searches_reports_nothing(spark, tmp_dir):
+    from tests.helpers import batch_line, events
+    feed = os.path.join(tmp_dir, "feed")
+    events(spark, [batch_line("GET /r?input=red bolt")] * 3).write.parquet(feed)
+    q = trending.start_trending(tables.stream_log_events(spark, feed), os.path.join(tmp_dir, "ck"),
+                                os.path.join(tmp_dir, "out"))
+    q.awaitTermination()
+    trending.close_open_windows(spark, os.path.join(tmp_dir, "ck"), os.path.join(tmp_dir, "out"))
+    assert trending.read_top(spark, os.path.join(tmp_dir, "out")).count() == 0
+    assert trending.read_snapshots(spark, os.path.join(tmp_dir, "out")).count() == 0
