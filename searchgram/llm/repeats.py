@@ -111,23 +111,30 @@ def drop_repeated_passages(docs: DataFrame, doc_id: str = "doc_id", text: str =
     """
     kept = [c for c in docs.columns if c not in ("n_words", "n_removed")]
     lengths = window_lengths(length)
-    texts = docs.select(*kept, F.coalesce(F.col(doc_id).cast("long"), F.lit(2**63 - 1)).alias("_doc"))
+    texts = docs.select(*kept)
+    number = F.coalesce(F.col(doc_id).cast("long"), F.lit(2**63 - 1))
     no_hashes = F.array().cast("array<bigint>")
 
     def with_shared(found: DataFrame | None) -> DataFrame:
-        joined = texts.withColumn("shared", no_hashes) if found is None else texts.join(found, "_doc", "left")
-        return joined.withColumn("_words", word_hashes(F.col(text))) \
-            .withColumn("shared", F.coalesce("shared", no_hashes))
+        """The texts with their words' hashes; those that share nothing need none after the first level.
+
+        All levels join the same columns, so Spark shuffles the texts once.
+        """
+        if found is None:
+            return texts.select("*", number.alias("_doc"), no_hashes.alias("shared"), word_hashes(F.col(text)).alias("_words"))
+        found = found.withColumnRenamed("_doc", "_holder")
+        return (texts.join(found, number == F.col("_holder"), "left").withColumn("_doc", number)
+                .withColumn("_words", F.when(F.col("shared").isNotNull(), word_hashes(F.col(text)))).drop("_holder"))
 
     found = None
     for level in range(len(lengths)):
         found = in_other_documents(with_shared(found), lengths, level)
 
     @F.arrow_udf("array<struct<first:int,last:int>>")
-    def covered(all_words: pa.Array, all_earlier: pa.Array) -> pa.Array:
+    def covered(all_words: pa.Array, all_shared: pa.Array) -> pa.Array:
         firsts, lasts, counts = [], [], [0]
-        for own, earlier in zip(list_values(all_words), list_values(all_earlier), strict=True):
-            starts = np.flatnonzero(np.isin(window_hashes(own, length), earlier)) if len(earlier) else np.empty(0, int)
+        for own, shared in zip(list_values(all_words), list_values(all_shared), strict=True):
+            starts = np.flatnonzero(np.isin(window_hashes(own, length), shared)) if len(shared) else np.empty(0, int)
             # Windows that overlap or touch make one span.
             new = np.flatnonzero(np.diff(starts, prepend=-length - 1) > length)
             firsts.append(starts[new])
