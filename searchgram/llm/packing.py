@@ -13,6 +13,7 @@ from bisect import bisect_left, insort
 from collections.abc import Iterator
 from functools import lru_cache
 from itertools import combinations
+from struct import pack as pack_numbers
 from zlib import crc32
 
 import numpy as np
@@ -27,8 +28,8 @@ SEQUENCE = 2048
 # Pieces that one task packs together. A pool wastes at most part of one
 # sequence more than all pieces packed at once would.
 POOL = 8192
-# Words whose ids a process remembers before it starts anew.
-MEMORY = 300_000
+# Words whose ids a process remembers before it starts anew, about 250 MB.
+MEMORY = 1_200_000
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 
 
@@ -49,7 +50,7 @@ class WordTokenizer:
                 self.known.clear()
                 new = list(set(words))
             for word, found in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False), strict=True):
-                self.known[word] = np.array(found.ids, "<u4").tobytes()
+                self.known[word] = pack_numbers(f"<{len(found.ids)}I", *found.ids)
         return b"".join(map(self.known.__getitem__, words))
 
 
