@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 # signs, each with the space before it, and white space.
 SPLIT = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
 # Encoded pieces and fitting pairs that a process remembers before it starts anew.
-MEMORY = 300_000
+MEMORY = 1_000_000
 
 
 def byte_letters() -> dict[str, int]:
