@@ -66,7 +66,7 @@ def split_origin_predict(ngrams: DataFrame) -> DataFrame:
     """origin, predict, count: the last word predicts, the words before it are the origin."""
     ngram = F.col("ngram")
     return ngrams.select(
-        F.regexp_extract(ngram, "^(.*) [^ ]*$", 1).alias("origin"),
+        F.regexp_extract(ngram, r"(?s)\A(.*) [^ ]*\z", 1).alias("origin"),
         F.substring_index(ngram, " ", -1).alias("predict"),
         F.col("count"),
     )

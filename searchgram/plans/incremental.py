@@ -12,8 +12,9 @@ A store folder holds
 Every write goes to a new folder and nothing is overwritten or deleted; the
 marker makes a day's result visible at once. A day with a marker is skipped,
 so rerunning it changes nothing; a day interrupted before its marker is
-redone into a new attempt. Each merge reads only its day's counts and the
-previous totals, so lineage never grows across days.
+redone into a new attempt. Attempts are numbered, so the latest result is
+known whatever order the days come in. Each merge reads only its day's counts
+and the previous totals, so lineage never grows across days.
 """
 
 from __future__ import annotations
@@ -89,6 +90,11 @@ class NgramStore:
             day = last
         return self._p(kind, f"{day}-{attempt}")
 
+    def _latest(self):
+        """The day merged last, or None; attempts start with a number that grows."""
+        markers = self._markers()
+        return max(markers, key=lambda d: (markers[d].rpartition("-")[2], d), default=None)
+
     def merged_days(self) -> list:
         """Days already merged, in order (a short list: one marker file per day)."""
         return sorted(self._markers())
@@ -121,17 +127,17 @@ class NgramStore:
         return pending
 
     def totals(self, through=None) -> DataFrame:
-        """ngram, count, first_day, last_day after ``through`` (default: last merged day)."""
-        days = self.merged_days()
+        """ngram, count, first_day, last_day once ``through`` was merged (default: the latest result)."""
         if through is None:
-            through = days[-1] if days else None
+            through = self._latest()
         if through is None:
             return self.spark.createDataFrame([], TOTALS_SCHEMA)
         return self.spark.read.schema(TOTALS_SCHEMA).parquet(self._result_path("totals", through))
 
     def served(self, initial: DataFrame | None = None) -> DataFrame | None:
-        """The served table after the last merged day (``initial`` before any)."""
-        for d in reversed(self.merged_days()):
+        """The served table after the latest merge (``initial`` before any)."""
+        markers = self._markers()
+        for d in sorted(markers, key=lambda d: markers[d].rpartition("-")[2], reverse=True):
             path = self._result_path("served", d)
             if _path_exists(self.spark, path):
                 return self.spark.read.parquet(path)
@@ -158,8 +164,7 @@ class NgramStore:
             return False
         if self.staged is None:
             raise RuntimeError("stage_day_counts must run before merging")
-        prev = done[-1] if done else None
-        old = self.totals(prev).alias("o")
+        old = self.totals().alias("o")
         new = (self.spark.read.parquet(self.staged)
                .where(F.col("day").isin(days))
                .groupBy("ngram").agg(F.sum("count").alias("count"),
@@ -170,9 +175,9 @@ class NgramStore:
             "ngram",
             (F.coalesce(F.col("o.count"), F.lit(0)) + F.coalesce(F.col("d.count"), F.lit(0)))
             .cast("bigint").alias("count"),
-            F.coalesce(F.col("o.first_day"), F.col("d.first_day")).alias("first_day"),
-            F.coalesce(F.col("d.last_day"), F.col("o.last_day")).alias("last_day"))
-        attempt = uuid.uuid4().hex[:12]
+            F.least("o.first_day", "d.first_day").alias("first_day"),
+            F.greatest("o.last_day", "d.last_day").alias("last_day"))
+        attempt = f"{len(done):08d}{uuid.uuid4().hex[:12]}"
         last = days[-1]
         totals_path = self._p("totals", f"{last}-{attempt}")
         merged.write.parquet(totals_path)

@@ -1,13 +1,13 @@
 """Running counts and de-duplication over the event stream.
 
-* events per arrival interval (windows closed by a watermark on ingest_ts);
+* events per arrival interval, updated after every micro-batch;
 * running n-gram totals, updated after every micro-batch;
-* repeated deliveries dropped with state bounded by ingest time.
+* repeated deliveries dropped by comparing each batch with what is stored.
 
-Sinks write one folder per micro-batch (``batch=<id>``), replaced when a
-batch is retried. Counts only grow, so readers collapse the folders with
-``max`` per key; this also absorbs provisional counts written for windows
-still open when a finite input ended.
+Events may arrive in any order and however late; none is dropped. Sinks
+write one folder per micro-batch (``batch=<id>``), replaced when a batch is
+retried. Counts only grow, so readers collapse the folders with ``max`` per
+key.
 """
 
 from __future__ import annotations
@@ -21,7 +21,7 @@ from pyspark.sql.streaming import StreamingQuery
 from searchgram.operators import extract, ngrams
 from searchgram.operators.intervals import to_seconds
 from searchgram.operators.traffic import event_identity, fill_interval_counts
-from searchgram.streaming.state import has_state, path_exists
+from searchgram.streaming.state import path_exists
 
 
 class BatchFolderWriter:
@@ -48,34 +48,17 @@ def _start(df: DataFrame, mode: str, checkpoint: str, output: str, trigger, name
 
 
 def start_event_counts(events: DataFrame, checkpoint: str, output: str, interval="1 minute",
-                       lateness: str = "10 minutes", trigger: dict | None = None,
-                       query_name: str | None = None) -> StreamingQuery:
-    """Count every event per arrival interval; each interval is written once closed."""
+                       trigger: dict | None = None, query_name: str | None = None) -> StreamingQuery:
+    """Count every event per arrival interval; each batch writes the intervals it changed.
+
+    The state is one row per interval. A late event raises the count of its
+    interval, whenever it comes.
+    """
     seconds = to_seconds(interval)
-    counts = (events.withWatermark("ingest_ts", lateness)
-              .groupBy(F.window("ingest_ts", f"{seconds} seconds"))
+    counts = (events.groupBy(F.window("ingest_ts", f"{seconds} seconds"))
               .agg(F.count(F.lit(1)).alias("events"))
               .select(F.col("window.start").alias("interval_start"), "events"))
-    return _start(counts, "append", checkpoint, output, trigger, query_name)
-
-
-def close_open_intervals(spark: SparkSession, checkpoint: str, output: str) -> int:
-    """Write the intervals still open when a finite input ended (see ``state``)."""
-    if not has_state(spark, checkpoint):
-        return 0
-    raw = spark.read.format("statestore").load(checkpoint)
-    # The count's state field is named by the aggregate, not by its alias.
-    value_field = raw.schema["value"].dataType.fields[0].name
-    state = raw.select(F.col("key.window.start").alias("interval_start"),
-                       F.col(f"value.`{value_field}`").alias("events"))
-    state = state.persist()
-    try:
-        n = state.count()
-        if n:
-            BatchFolderWriter(output).write(state, "open")
-        return n
-    finally:
-        state.unpersist()
+    return _start(counts, "update", checkpoint, output, trigger, query_name)
 
 
 def read_event_counts(spark: SparkSession, output: str, interval="1 minute") -> DataFrame:
@@ -103,21 +86,50 @@ def read_ngram_totals(spark: SparkSession, output: str) -> DataFrame:
     return spark.read.parquet(output).groupBy("ngram").agg(F.max("count").alias("count"))
 
 
-def start_dedupe(events: DataFrame, checkpoint: str, output: str, lateness: str = "10 minutes",
-                 trigger: dict | None = None, query_name: str | None = None) -> StreamingQuery:
-    """Pass each event on once; repeats are identical in ingest_ts, agent and body.
+class DistinctEventWriter:
+    """foreachBatch handler storing the events of a batch that no other batch stored.
 
-    The state keeps (ingest_ts, agent, SHA-256 of the body) and is dropped
-    once the ingest-time watermark passes, so it stays bounded.
+    The events lie in ``output/batch=<id>/day=<ingest day>``. A repeat has the
+    same ingest time as the first delivery, so only the stored days that the
+    batch touches are read. A retried batch leaves its own folder out of the
+    comparison and replaces it.
     """
-    keyed = event_identity(events).withWatermark("ingest_ts", lateness)
-    unique = (keyed.dropDuplicates(["ingest_ts", "agent", "body_digest"])
-              .select("ingest_ts", "agent", "body"))
-    return _start(unique, "append", checkpoint, output, trigger, query_name)
+
+    def __init__(self, output: str):
+        self.output = output
+
+    def __call__(self, events: DataFrame, batch_id: int) -> None:
+        spark = events.sparkSession
+        key = ["ingest_ts", "agent", "body_digest"]
+        new = event_identity(events).dropDuplicates(key).withColumn("day", F.to_date("ingest_ts"))
+        if path_exists(spark, self.output):
+            days = [r["day"] for r in events.select(F.to_date("ingest_ts").alias("day")).distinct().collect()]
+            stored = spark.read.schema(STORED_EVENTS).parquet(self.output)
+            touched = F.col("day").isin([d for d in days if d]) | (F.col("day").isNull() & F.lit(None in days))
+            stored = stored.where((F.col("batch") != batch_id) & touched).select(*[F.col(c).alias(f"old_{c}") for c in key])
+            same = F.lit(True)
+            for c in key:
+                same = same & F.col(c).eqNullSafe(F.col(f"old_{c}"))
+            new = new.join(stored, same, "left_anti")
+        (new.select("ingest_ts", "agent", "body", "body_digest", "day").repartition("day", F.hash("body_digest") % 8)
+         .write.mode("overwrite").partitionBy("day").parquet(os.path.join(self.output, f"batch={batch_id}")))
+
+
+STORED_EVENTS = "ingest_ts timestamp, agent string, body binary, body_digest binary, batch bigint, day date"
+
+
+def start_dedupe(events: DataFrame, checkpoint: str, output: str,
+                 trigger: dict | None = None, query_name: str | None = None) -> StreamingQuery:
+    """Store each event once; repeats are identical in ingest_ts, agent and body."""
+    writer = (events.writeStream.option("checkpointLocation", checkpoint)
+              .foreachBatch(DistinctEventWriter(output)))
+    if query_name:
+        writer = writer.queryName(query_name)
+    return writer.trigger(**(trigger or {"availableNow": True})).start()
 
 
 def read_dedupe_output(spark: SparkSession, output: str) -> DataFrame:
     """ingest_ts, agent, body of the de-duplicated stream."""
     if not path_exists(spark, output):
         return spark.createDataFrame([], "ingest_ts timestamp, agent string, body binary")
-    return spark.read.parquet(output).select("ingest_ts", "agent", "body")
+    return spark.read.schema(STORED_EVENTS).parquet(output).select("ingest_ts", "agent", "body")

@@ -178,7 +178,7 @@ def read_top(spark: SparkSession, output: str) -> DataFrame:
             .select("window_start", "window_end", "rank", "term", "count"))
 
 
-SNAPSHOT_LINE = r"^\((.*),([0-9]+)\)$"
+SNAPSHOT_LINE = r"(?s)\A\((.*),([0-9]+)\)\z"
 
 
 def read_snapshots(spark: SparkSession, output: str) -> DataFrame:

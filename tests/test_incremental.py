@@ -71,3 +71,15 @@ def test_backfill_steps_give_the_same_totals(spark, tmp_dir):
     assert not many.merge_days(pending)
     assert many.merged_days() == sorted(DAYS)
     assert sorted(map(tuple, many.totals().collect())) == sorted(map(tuple, one.totals().collect()))
+
+
+def test_days_may_come_in_any_order(spark, tmp_dir):
+    events = _events(spark)
+    store = incremental.NgramStore(spark, os.path.join(tmp_dir, "store"))
+    first, second, third = store.stage_day_counts(events)
+    for day in (first, third, second):
+        assert store.merge_day(day)
+    totals = {r["ngram"]: (r["count"], r["first_day"], r["last_day"]) for r in store.totals().collect()}
+    assert {k: v[0] for k, v in totals.items()} == {r["ngram"]: r["count"] for r in ngram_counts_of(events).collect()}
+    assert totals["red bolt"] == (11, first, second)
+    assert totals["blue nut"] == (13, first, third)

@@ -181,3 +181,32 @@ def test_stream_without_live_searches_reports_nothing(spark, tmp_dir):
     trending.close_open_windows(spark, os.path.join(tmp_dir, "ck"), os.path.join(tmp_dir, "out"))
     assert trending.read_top(spark, os.path.join(tmp_dir, "out")).count() == 0
     assert trending.read_snapshots(spark, os.path.join(tmp_dir, "out")).count() == 0
+
+
+def test_late_events_are_counted_and_kept(spark, tmp_dir):
+    import datetime as dt
+    feed = os.path.join(tmp_dir, "feed")
+    # Made-up events of three hours; the newest hour arrives first, and each
+    # file repeats an event of the one before.
+    for i, hour in enumerate((9, 7, 8)):
+        stamps = [dt.datetime(2026, 3, 1, hour, m, tzinfo=dt.timezone.utc) for m in range(10)]
+        stamps += [dt.datetime(2026, 3, 1, 9, 0, tzinfo=dt.timezone.utc)]
+        part = spark.createDataFrame([(t, None, bytearray(f"{t}".encode())) for t in stamps], tables.LOG_EVENTS_SCHEMA)
+        part.coalesce(1).write.mode("append").parquet(feed)
+    counted, kept = os.path.join(tmp_dir, "counts"), os.path.join(tmp_dir, "kept")
+    for _ in range(2):  # the second run finds nothing new
+        for start, out in ((counters.start_event_counts, counted), (counters.start_dedupe, kept)):
+            start(tables.stream_log_events(spark, feed, 1), f"{out}-ck", out).awaitTermination()
+    assert counters.read_event_counts(spark, counted).groupBy().sum("events").first()[0] == 33
+    assert counters.read_dedupe_output(spark, kept).count() == 30
+
+
+def test_terms_with_line_separators_read_back(spark, tmp_dir):
+    from searchgram.operators.ngrams import split_origin_predict
+    ends = "timestamp'2026-03-01 06:00:00'"
+    windows = spark.sql(f"SELECT {ends} - INTERVAL 6 HOURS AS window_start, {ends} AS window_end, term, 2L AS count "
+                        "FROM VALUES ('a\\u2028b'), ('c\\u0085') AS t(term)")
+    trending.WindowRankingWriter(tmp_dir).write(windows, "0")
+    assert {r["term"] for r in trending.read_snapshots(spark, tmp_dir).collect()} == {"a\u2028b", "c\u0085"}
+    row = split_origin_predict(spark.createDataFrame([("a\u2028b c", 1)], "ngram string, count long")).first()
+    assert (row["origin"], row["predict"]) == ("a\u2028b", "c")
