@@ -120,6 +120,7 @@ def judge(measured: DataFrame, host: str = "source", limit: float = MAX_HOST_FAI
 
 def keep_good(docs: DataFrame, host: str = "source", text: str = "text", limit: float = MAX_HOST_FAILURES) -> DataFrame:
     """The documents that pass the rules and whose host does; all columns stay."""
-    hosts = rejected_hosts(measure(docs.select(host, text), text).drop(text), host, limit)
+    checkpoint_root(docs.sparkSession)
+    hosts = rejected_hosts(measure(docs.select(host, text), text).drop(text).checkpoint(), host, limit)
     passed = measure(docs.withColumn("_row", F.struct("*")), text).filter(~document_fails()).select("_row.*")
     return passed.join(hosts, passed[host] == hosts["host"], "left_anti")
