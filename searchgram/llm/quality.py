@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from searchgram.llm.text import or_empty, words
-from searchgram.session import checkpoint_root
+from searchgram.session import checkpoint_root, work_dir
 
 # Words in a window that counts as repeated when the text holds it twice.
 REPEAT_WORDS = 8
@@ -119,8 +119,16 @@ def judge(measured: DataFrame, host: str = "source", limit: float = MAX_HOST_FAI
 
 
 def keep_good(docs: DataFrame, host: str = "source", text: str = "text", limit: float = MAX_HOST_FAILURES) -> DataFrame:
-    """The documents that pass the rules and whose host does; all columns stay."""
-    checkpoint_root(docs.sparkSession)
-    hosts = rejected_hosts(measure(docs.select(host, text), text).drop(text).checkpoint(), host, limit)
-    passed = measure(docs.withColumn("_row", F.struct("*")), text).filter(~document_fails()).select("_row.*")
-    return passed.join(hosts, passed[host] == hosts["host"], "left_anti")
+    """The documents that pass the rules and whose host does; all columns stay.
+
+    They are saved with their measures, so each text is measured once; the
+    hosts' rates then read the measures alone.
+    """
+    spark = docs.sparkSession
+    path = work_dir(spark, "measured-documents")
+    (measure(docs.withColumn("_row", F.struct("*")), text)
+     .select("_row", F.col(host).alias("_host"), *MEASURES).write.parquet(path))
+    measured = spark.read.parquet(path)
+    hosts = rejected_hosts(measured, "_host", limit)
+    return (measured.filter(~document_fails())
+            .join(hosts, F.col("_host") == F.col("host"), "left_anti").select("_row.*"))
