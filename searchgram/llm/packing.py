@@ -17,7 +17,6 @@ from struct import pack as pack_numbers
 from zlib import crc32
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -87,12 +86,13 @@ def token_pieces(docs: DataFrame, tokenizer: str, doc_id: str = "doc_id", text:
                     lengths.append(len(piece) // 4)
                     sums.append(crc32(piece))
                     if keep_ids:
-                        ids.append(np.frombuffer(piece, "<u4").astype(np.int32))
+                        ids.append(piece)
             columns = [batch.column(0).take(pa.array(rows, pa.int64())), pa.array([s // length for s in starts], pa.int32()),
                        pa.array(starts, pa.int64()), pa.array(lengths, pa.int64()), pa.array(sums, pa.int64())]
             names = ["doc_id", "piece", "start", "length", "ids_crc32"]
             if keep_ids:
-                columns.append(pa.array(ids, pa.list_(pa.int32())))
+                ends = np.cumsum([0, *lengths], dtype=np.int32)
+                columns.append(pa.ListArray.from_arrays(pa.array(ends), pa.array(np.frombuffer(b"".join(ids), np.int32))))
                 names.append("ids")
             yield pa.RecordBatch.from_arrays(columns, names)
 
@@ -177,19 +177,18 @@ def pack(pieces: DataFrame, length: int = SEQUENCE, pool: int = POOL) -> DataFra
     pieces = pieces.select(*kept).checkpoint()
     pools = max(1, -(-pieces.count() // pool))
 
-    def fill(rows: pd.DataFrame) -> pd.DataFrame:
-        lengths = rows["length"].tolist()
+    def fill(rows: pa.Table) -> pa.Table:
+        sizes = rows["length"].to_numpy()
+        lengths = sizes.tolist()
         bins = improve(best_fit(lengths, length), lengths, length)
         order = np.concatenate(bins)
         number = np.repeat(np.arange(len(bins)), [len(b) for b in bins])
-        out = rows.iloc[order].copy()
-        out["sequence_id"] = out["_pool"] * 2**32 + number
-        sizes = out["length"].to_numpy()
-        before = np.cumsum(sizes) - sizes
+        before = np.cumsum(sizes[order]) - sizes[order]
         firsts = np.searchsorted(number, np.arange(len(bins)))
-        out["offset"] = before - before[firsts][number]
-        return out.drop(columns="_pool")
+        sequence = rows["_pool"][0].as_py() * 2**32 + number
+        return (rows.drop_columns("_pool").take(pa.array(order)).append_column("sequence_id", pa.array(sequence))
+                .append_column("offset", pa.array(before - before[firsts][number])))
 
     schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in pieces.schema)
     return (pieces.withColumn("_pool", F.monotonically_increasing_id() % pools).groupBy("_pool")
-            .applyInPandas(fill, schema + ", sequence_id long, offset long"))
+            .applyInArrow(fill, schema + ", sequence_id long, offset long"))
