@@ -45,47 +45,6 @@ def global_position(df: DataFrame, order: list[Column], name: str = "pos") -> Da
     return group_position(df, [], order, name)
 
 
-# Below this estimated input size a whole group can safely be ranked in one
-# task: no group is larger than the input it comes from.
-SINGLE_TASK_BYTES = 256 * 1024 * 1024
-
-
-def estimated_bytes(df: DataFrame) -> int | None:
-    """Catalyst's size estimate of ``df``'s optimized plan, or None if unavailable."""
-    try:
-        return int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
-    except Exception:
-        return None
-
-
-# Rows of a cached batch below which each group is ranked in one task.
-SINGLE_TASK_ROWS = 2_000_000
-
-
-def rank_within(df: DataFrame, group_cols: list[str], order: list[Column], name: str = "rank",
-                single_task_bytes: int | None = SINGLE_TASK_BYTES,
-                known_rows: int | None = None) -> DataFrame:
-    """Add ``name``: 1, 2, ... within each group in ``order`` (``row_number`` semantics).
-
-    When the optimizer's estimate of the whole input is at most
-    ``single_task_bytes``, a window function ranks each group in one task
-    (bounded by that size). Beyond it, or without an estimate, the
-    distributed ``group_position`` numbering is used. Pass ``None`` to
-    always take the distributed path. When the caller has counted the rows
-    (``known_rows``, e.g. of a cached micro-batch), that count decides
-    instead of the estimate.
-    """
-    if known_rows is not None and single_task_bytes is not None:
-        small = known_rows <= SINGLE_TASK_ROWS
-    else:
-        size = estimated_bytes(df) if single_task_bytes is not None else None
-        small = size is not None and size <= single_task_bytes
-    if small:
-        w = Window.partitionBy(*group_cols).orderBy(*order)
-        return df.withColumn(name, F.row_number().over(w).cast("int"))
-    return group_position(df, group_cols, order, name)
-
-
 def materialize(df: DataFrame) -> DataFrame:
     """Save ``df`` (a small aggregate) as a reliable checkpoint and cut its lineage.
 

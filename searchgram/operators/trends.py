@@ -8,13 +8,14 @@ The same window expression serves batch tables and watermarked streams.
 from __future__ import annotations
 
 import datetime as dt
+from math import gcd
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from searchgram.functions import log_time_of
 from searchgram.operators import extract
-from searchgram.operators.common import SINGLE_TASK_BYTES, materialize, rank_within
+from searchgram.operators.common import group_position, materialize
 from searchgram.operators.intervals import sliding_spec, spark_duration, to_seconds
 
 
@@ -56,28 +57,31 @@ def sliding_term_counts(terms: DataFrame, interval="1 hour", n_window: int = 6,
     ``terms`` needs ``ts`` and ``term``; rows with a null ``ts`` are left out.
     With ``lateness`` (for streams) rows further behind the watermark may be
     dropped and each window is emitted once, when the watermark passes it.
+    Without it, terms are counted once per step that divides both length and
+    slide, and the windows add up those counts instead of copying every row.
     """
-    src = terms.where(F.col("ts").isNotNull())
+    rows = terms.where(F.col("ts").isNotNull())
     if lateness:
-        src = src.withWatermark("ts", lateness)
-    return (src.groupBy(window_column(interval, n_window, n_slide).alias("w"), "term")
-            .agg(F.count(F.lit(1)).alias("count"))
+        rows, counted = rows.withWatermark("ts", lateness), F.count(F.lit(1))
+    else:
+        length, slide, _ = sliding_spec(interval, n_window, n_slide)
+        step = F.window("ts", spark_duration(gcd(length, slide)))
+        rows = (rows.groupBy(step.alias("step"), "term").agg(F.count(F.lit(1)).alias("n"))
+                .select(F.col("step.start").alias("ts"), "term", "n"))
+        counted = F.sum("n")
+    return (rows.groupBy(window_column(interval, n_window, n_slide).alias("w"), "term")
+            .agg(counted.alias("count"))
             .select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"),
                     "term", "count"))
 
 
-def rank_window_terms(windows: DataFrame, key: str = "window_end",
-                      single_task_bytes: int | None = SINGLE_TASK_BYTES,
-                      known_rows: int | None = None) -> DataFrame:
+def rank_window_terms(windows: DataFrame, key: str = "window_end") -> DataFrame:
     """Add ``rank``: count descending, then term ascending, within each window.
 
-    This is the full ranking of every window. On large inputs it is
-    numbered with a range-partitioned sort, so a window with very many
-    terms is spread over many tasks; small inputs use a window function
-    (see ``rank_within``).
+    This is the full ranking of every window, numbered by a range-partitioned
+    sort, so a window with very many terms is spread over many tasks.
     """
-    return rank_within(windows, [key], [F.col("count").desc(), F.col("term").asc()], "rank",
-                       single_task_bytes, known_rows)
+    return group_position(windows, [key], [F.col("count").desc(), F.col("term").asc()])
 
 
 def top_window_terms(windows: DataFrame, n: int = 5) -> DataFrame:

@@ -123,7 +123,7 @@ class NgramStore:
         if pending:
             self.staged = self._p("day_counts", uuid.uuid4().hex)
             (counts.where(F.col("day").isin(pending))
-             .write.partitionBy("day").parquet(self.staged))
+             .hint("rebalance", "day").write.partitionBy("day").parquet(self.staged))
         return pending
 
     def totals(self, through=None) -> DataFrame:

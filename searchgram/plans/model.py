@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from searchgram.functions import decode_body, log_time_of
 from searchgram.operators import extract, model as model_ops, ngrams
+from searchgram.operators.common import materialize
 from searchgram.session import work_dir
 from searchgram.sources import tables
 
@@ -109,9 +110,15 @@ def autocomplete_build(spark: SparkSession, base: str, max_n: int = DEFAULT_MAX_
     return built
 
 
-def prediction_text_lines(spark: SparkSession, base: str) -> DataFrame:
-    """origin, seq, line: the model as ``origin<TAB>predict=count`` lines."""
-    return model_ops.prediction_text_lines(autocomplete_build(spark, base))
+def prediction_text_lines(spark: SparkSession, base: str, output: str | None = None) -> DataFrame:
+    """origin, seq, line: the model as ``origin<TAB>predict=count`` lines.
+
+    The lines are written as text files to ``output``, by default a new
+    folder below the session's checkpoint root.
+    """
+    lines = materialize(model_ops.prediction_text_lines(autocomplete_build(spark, base)))
+    model_ops.write_prediction_text(lines, output or work_dir(spark, "prediction-text"))
+    return lines
 
 
 def completion_lookup(spark: SparkSession, base: str, prefix: str = "how") -> DataFrame:
@@ -190,14 +197,14 @@ def daily_ngram_counts(spark: SparkSession, base: str, max_n: int = DEFAULT_MAX_
     ``write=False`` the counts are returned without storing them.
 
     The write is partitioned by ``day`` so readers of a day range prune
-    folders. Each task writes its share of every day straight from the
-    aggregate, so no day is funnelled through a single writer.
+    folders. Rows are rebalanced by day first: a small day becomes one file,
+    and adaptive execution splits a large one over several writers.
     """
     counts = daily_ngram_counts_of(_events(spark, base), max_n)
     if not write:
         return counts
     output = output or work_dir(spark, "daily-ngram-counts")
-    (counts.write.mode("errorifexists")
+    (counts.hint("rebalance", "day").write.mode("errorifexists")
      .partitionBy("day").parquet(output))
     return spark.read.parquet(output).select("day", "ngram", "count")
 

@@ -52,7 +52,7 @@ def dedupe_log_events(spark: SparkSession, base: str, output: str | None = None,
     if not write:
         return clean
     output = output or work_dir(spark, "clean-events")
-    (clean.withColumn("ingest_day", F.to_date("ingest_ts"))
+    (clean.withColumn("ingest_day", F.to_date("ingest_ts")).hint("rebalance", "ingest_day")
      .write.mode("errorifexists").partitionBy("ingest_day").parquet(output))
     return spark.read.parquet(output).select("ingest_ts", "agent", "body", "log_ts")
 

@@ -75,29 +75,22 @@ class WindowRankingWriter:
         self.write(windows, batch_tag(batch_id))
 
     def write(self, windows: DataFrame, tag: str) -> None:
-        # The ranking comes out range-partitioned in (window, rank) order, so
-        # a large window is written by several tasks whose files, in part
-        # number order, hold the lines in rank order.
         # The batch is written twice; keep it so the micro-batch (and its
         # state update) is computed once.
         windows = windows.persist()
         try:
-            # The cached batch's row count (not the plan estimate, which
-            # knows nothing of windows released from state) picks the
-            # ranking method.
-            rows = windows.count()
-            if rows == 0:
+            if windows.isEmpty():
                 return
-            ranked = (trends.rank_window_terms(windows, known_rows=rows)
-                      .withColumn("window_end_ms", F.unix_millis("window_end")))
-            (ranked.sortWithinPartitions("window_end_ms", "rank")
+            # Range-partitioned in rank order: a large window is written by
+            # several tasks, whose files hold the ranking in part number order.
+            order = ["window_end_ms", F.col("count").desc(), F.col("term").asc()]
+            (windows.withColumn("window_end_ms", F.unix_millis("window_end"))
+             .repartitionByRange(*order).sortWithinPartitions(*order)
              .select(F.format_string("(%s,%d)", "term", "count").alias("value"), "window_end_ms")
              .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
              .partitionBy("window_end_ms").text(os.path.join(self.output, "snapshots")))
             # At most n rows per window closed in this batch: one file.
-            (ranked.where(F.col("rank") <= self.n)
-             .select("window_start", "window_end", "rank", "term", "count")
-             .coalesce(1)
+            (trends.top_window_terms(windows, self.n).coalesce(1)
              .write.mode("overwrite").parquet(os.path.join(self.output, "top", f"batch={tag}")))
         finally:
             windows.unpersist()

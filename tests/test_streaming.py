@@ -210,3 +210,20 @@ def test_terms_with_line_separators_read_back(spark, tmp_dir):
     assert {r["term"] for r in trending.read_snapshots(spark, tmp_dir).collect()} == {"a\u2028b", "c\u0085"}
     row = split_origin_predict(spark.createDataFrame([("a\u2028b c", 1)], "ngram string, count long")).first()
     assert (row["origin"], row["predict"]) == ("a\u2028b", "c")
+
+
+def test_snapshot_files_hold_the_lines_in_rank_order(spark, tmp_dir):
+    windows = spark.range(3000).select(
+        F.timestamp_seconds(F.lit(0)).alias("window_start"), F.timestamp_seconds(F.lit(60)).alias("window_end"),
+        F.format_string("term%04d", "id").alias("term"), (F.col("id") % 7 + 1).alias("count"))
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        trending.WindowRankingWriter(tmp_dir).write(windows.repartition(4), "0")
+    finally:
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
+    folder = os.path.join(tmp_dir, "snapshots", "window_end_ms=60000")
+    files = sorted(f for f in os.listdir(folder) if f.startswith("part-"))
+    assert len(files) > 1
+    lines = [line for f in files for line in open(os.path.join(folder, f), encoding="utf-8").read().splitlines()]
+    ranked = sorted(((-(i % 7 + 1), f"term{i:04d}") for i in range(3000)))
+    assert lines == [f"({term},{-count})" for count, term in ranked]

@@ -8,6 +8,7 @@ from __future__ import annotations
 import datetime as dt
 
 import pytest
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from searchgram.operators import trends
@@ -101,8 +102,15 @@ def test_windows_end_on_slide_multiples_when_length_is_not_one(spark):
     assert starts_ok
 
 
-def test_distributed_ranking_equals_window_ranking(spark, windows):
-    single = trends.rank_window_terms(windows)
-    spread = trends.rank_window_terms(windows.repartition(3), single_task_bytes=None)
-    assert sorted(map(tuple, single.collect())) == sorted(map(tuple, spread.collect()))
-    assert {r["rank"] for r in spread.collect()} == {1, 2, 3}
+def test_ranking_does_not_depend_on_partitions(spark, windows):
+    order = Window.partitionBy("window_end").orderBy(F.col("count").desc(), "term")
+    expected = windows.withColumn("rank", F.row_number().over(order)).collect()
+    ranked = trends.rank_window_terms(windows.repartition(3)).collect()
+    assert sorted(map(tuple, ranked)) == sorted(map(tuple, expected))
+    assert {r["rank"] for r in ranked} == {1, 2, 3}
+
+
+def test_terms_are_counted_before_they_spread_over_windows(spark):
+    counts = trends.sliding_term_counts(live_terms(burst_events(spark)), "1 second", 5, 2)
+    plan = counts._jdf.queryExecution().optimizedPlan().toString()
+    assert "Aggregate" in plan[plan.index("Expand"):]
