@@ -1,8 +1,7 @@
 """Documents whose sets of five-word shingles are alike.
 
-Candidates come from a forest of prefix tries over MinHash signatures. A trie
-orders the signatures by some of their values, so texts with much in common
-share a long prefix and stand side by side. Every candidate pair is then
+Candidates come from a forest of prefix tries over MinHash signatures: texts
+with much in common share a prefix in one of them. Candidates are then
 compared exactly.
 """
 
@@ -12,7 +11,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from searchgram.llm.graph import components
@@ -24,10 +23,6 @@ SHINGLE = 5
 THRESHOLD = 0.8
 HASHES = 128
 RECALL = 0.999
-# Values after a shared prefix that order the texts within it.
-DEEPER = 6
-# Neighbours in a trie that each text is compared with.
-NEIGHBOURS = 4
 
 
 def shingles(words: np.ndarray) -> np.ndarray:
@@ -48,10 +43,11 @@ def prefix_length(threshold: float, hashes: int = HASHES, recall: float = RECALL
 
 
 def signatures(texts: DataFrame) -> DataFrame:
-    """(_doc, set_a, set_b, signature) for each text (_doc, _words) with a word.
+    """(_doc, set_a, set_b, signature, sketch) for each text (_doc, _words) with a word.
 
     Two sums over the shingles identify the set. The signature holds the
-    smallest value of each of 128 hash functions.
+    smallest value of each of 128 hash functions, the sketch two bits of
+    each: the lowest bits in two numbers, the next ones in two more.
     """
     random = np.random.default_rng(20)
     factors = random.integers(0, 2**63, HASHES, np.uint64) * np.uint64(2) + np.uint64(1)
@@ -73,13 +69,16 @@ def signatures(texts: DataFrame) -> DataFrame:
                 sets.append((own.sum(), (own * (own >> np.uint64(31))).sum()))
                 found.append((least >> np.uint64(32)).astype(np.uint32).view(np.int32))
             sums = np.array(sets, np.uint64).reshape(-1, 2).view(np.int64)
-            values = pa.array(np.concatenate([np.empty(0, np.int32), *found]))
+            least = np.array(found, np.int32).reshape(-1, HASHES)
+            bits = np.packbits(np.concatenate([least & 1, least >> 1 & 1], axis=1).astype(np.uint8), axis=1)
             ends = pa.array(np.arange(len(docs) + 1, dtype=np.int32) * HASHES)
             yield pa.RecordBatch.from_arrays(
                 [pa.array(docs, pa.int64()), pa.array(sums[:, 0].copy()), pa.array(sums[:, 1].copy()),
-                 pa.ListArray.from_arrays(ends, values)], ["_doc", "set_a", "set_b", "signature"])
+                 pa.ListArray.from_arrays(ends, pa.array(least.ravel())),
+                 pa.ListArray.from_arrays(pa.array(np.arange(len(docs) + 1, dtype=np.int32) * 4), pa.array(bits.view(np.int64).ravel()))],
+                ["_doc", "set_a", "set_b", "signature", "sketch"])
 
-    return texts.mapInArrow(sign, "_doc long, set_a long, set_b long, signature array<int>")
+    return texts.mapInArrow(sign, "_doc long, set_a long, set_b long, signature array<int>, sketch array<long>")
 
 
 def alike(pairs: DataFrame, texts: DataFrame, threshold: float) -> DataFrame:
@@ -99,6 +98,48 @@ def alike(pairs: DataFrame, texts: DataFrame, threshold: float) -> DataFrame:
     return both.filter(similarity(word_hashes(F.col("_left")), word_hashes(F.col("_text"))) >= threshold).select("a", "b")
 
 
+def shared_shingles(texts: DataFrame) -> DataFrame:
+    """(_doc, shared, own) for each of ``texts``: its shingles that another one holds too, and those it alone holds."""
+
+    @F.arrow_udf("array<long>")
+    def listed(words: pa.Array) -> pa.Array:
+        found = [shingles(w).view(np.int64) for w in list_values(words)]
+        ends = np.cumsum([0, *map(len, found)]).astype(np.int32)
+        return pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate([np.empty(0, np.int64), *found])))
+
+    held = texts.select(F.struct("_doc", F.xxhash64("_text").alias("copy")).alias("holder"),
+                        listed(word_hashes(F.col("_text"))).alias("shingles")).checkpoint()
+    single = (held.select("holder", F.explode("shingles").alias("shingle")).groupBy("shingle")
+              .agg(F.count(F.lit(1)).alias("holders"), F.min("holder").alias("holder")).filter("holders = 1")
+              .groupBy("holder").agg(F.count(F.lit(1)).alias("own")))
+    own = F.coalesce("own", F.lit(0))
+    return held.join(single, "holder", "left").select("holder._doc", (F.size("shingles") - own).alias("shared"), own.alias("own"))
+
+
+def may_be_alike(threshold: float) -> Column:
+    """Whether structs ``l`` and ``r`` (class, shared, own, sketch) can be a new link between classes.
+
+    Shingles that one text alone holds bound the similarity from above. The
+    sketches estimate it; 4.5 standard deviations below ``threshold`` leave
+    out fewer than one link in 10,000.
+    """
+    differ = (1 - threshold) * 3 / 4
+    most = HASHES * differ + 4.5 * (HASHES * differ * (1 - differ)) ** 0.5
+    return F.expr(f"""l.class <> r.class
+        AND least(l.shared, r.shared) >= {threshold} * (l.own + r.own + greatest(l.shared, r.shared))
+        AND bit_count((l.sketch[0] ^ r.sketch[0]) | (l.sketch[2] ^ r.sketch[2]))
+          + bit_count((l.sketch[1] ^ r.sketch[1]) | (l.sketch[3] ^ r.sketch[3])) <= {most}""")
+
+
+def unsettled(placed: DataFrame, links: DataFrame) -> DataFrame:
+    """The rows of ``placed`` (prefix, _doc, ...) whose prefix joins several classes, with their ``class``."""
+    classes = components(links)
+    rows = (placed.join(classes, placed["_doc"] == classes["node"], "left")
+            .select(placed["*"], F.coalesce("component", "_doc").alias("class")))
+    mixed = rows.groupBy("prefix").agg(F.min("class").alias("least"), F.max("class").alias("most")).filter("least < most")
+    return rows.join(mixed.select("prefix"), "prefix").checkpoint()
+
+
 def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
                     threshold: float = THRESHOLD) -> DataFrame:
     """(doc_id, class_id, n_links) for each document id.
@@ -107,13 +148,17 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     through others, form a class, named by its smallest id. ``n_links``
     counts the links found to other texts; documents with the same shingles
     share theirs. A text without words, or unlike all others, is a class of
-    its own with 0 links. Rows that repeat an id count once, with the
-    greatest text; rows without an id are left out. Ids are whole numbers.
-
-    Copies are first reduced to one text. Each text is then linked to the
-    smallest id with the same prefix, which settles most large groups with
-    one comparison for each member. Where a prefix still joins several
-    classes, their members nearest in the trie are compared as well.
+    its own with 0 links. Rows that repeat an id are one document, alike to
+    all that any of its texts is alike to; rows without an id are left out.
+    Ids are whole numbers.
+
+    Copies are first reduced to one text. Each text is then compared with
+    the smallest id under the same prefix, which settles most large groups
+    with one comparison for each member. Where a prefix still joins several
+    classes, its texts are compared with the one that has the fewest shingles
+    of its own, as an original has among its edited copies. Last come all
+    pairs between the classes that are left under a prefix, unless counts of
+    shared shingles or the sketches rule them out.
     """
     checkpoint_root(docs.sparkSession)
     texts = (docs.filter(F.col(doc_id).isNotNull())
@@ -123,35 +168,40 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     copies = signed.join(same, ["set_a", "set_b"]).select("_doc", "_first")
 
     size = prefix_length(threshold)
-    trees = HASHES // size
-    around = F.concat("signature", F.slice("signature", 1, size + DEEPER))
-    tries = F.transform(F.sequence(F.lit(0), F.lit(trees - 1)), lambda tree: F.struct(
-        F.xxhash64(tree, F.slice("_around", tree * size + 1, F.lit(size))).alias("prefix"),
-        F.slice("_around", tree * size + size + 1, F.lit(DEEPER)).alias("deeper")))
-    placed = (signed.join(same.select(F.col("_first").alias("_doc")), "_doc", "left_semi")
-              .withColumn("_around", around).select("_doc", F.inline(tries)))
+    tries = F.transform(F.sequence(F.lit(0), F.lit(HASHES // size - 1)), lambda tree: F.struct(
+        F.xxhash64(tree, F.slice("signature", tree * size + 1, F.lit(size))).alias("prefix")))
+    placed = (signed.join(same.select(F.col("_first").alias("_doc")).distinct(), "_doc", "left_semi")
+              .select("_doc", F.inline(tries)))
     shared = placed.groupBy("prefix").agg(F.min("_doc").alias("first"), F.max("_doc").alias("last")) \
         .filter("first < last").select("prefix", "first").checkpoint()
     placed = placed.join(shared, "prefix").checkpoint()
-    stars = placed.filter("_doc > first").select(F.col("first").alias("a"), F.col("_doc").alias("b")).distinct()
-    links = alike(stars, texts, threshold).checkpoint()
-
-    classes = components(links)
-    grouped = placed.join(classes, placed["_doc"] == classes["node"], "left") \
-        .select("prefix", "_doc", "deeper", F.coalesce("component", "_doc").alias("class"))
-    # One member stands for its class under a prefix, another one in each trie.
-    members = grouped.groupBy("prefix", "class").agg(
-        F.min(F.struct(F.xxhash64("prefix", "_doc").alias("draw"), "_doc", "deeper")).alias("m"))
-    beside = Window.partitionBy("prefix").orderBy("m.deeper", "m._doc")
-    near = F.array(*[F.lag("m._doc", i).over(beside) for i in range(1, NEIGHBOURS + 1)])
-    pairs = (members.select(F.col("m._doc").alias("b"), near.alias("near")).select("b", F.explode("near").alias("a"))
-             .filter(F.col("a").isNotNull()).select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
-             .distinct().join(stars, ["a", "b"], "left_anti"))
-    links = links.union(alike(pairs, texts, threshold)).checkpoint()
+    compared = placed.filter("_doc > first").select(F.col("first").alias("a"), F.col("_doc").alias("b")).distinct()
+    links = alike(compared, texts, threshold).checkpoint()
+
+    rest = unsettled(placed.select("prefix", "_doc"), links).drop("class")
+    counts = shared_shingles(texts.join(rest.select("_doc").distinct(), "_doc", "left_semi"))
+    rest = (rest.join(counts.filter(F.col("shared") >= threshold * (F.col("shared") + F.col("own"))), "_doc")
+            .join(signed.select("_doc", "sketch"), "_doc"))
+    for original in (True, False):
+        rest = unsettled(rest.drop("class"), links)
+        member = F.struct("_doc", "class", "shared", "own", "sketch")
+        left = rest.select("prefix", member.alias("l"))
+        if original:
+            left = left.groupBy("prefix").agg(F.min_by("l", F.struct(F.expr("l.own / (l.own + l.shared)"), "l._doc")).alias("l"))
+        pairs = (left.join(rest.select("prefix", member.alias("r")), "prefix")
+                 .filter(may_be_alike(threshold) & (F.lit(original) | F.expr("l._doc < r._doc")))
+                 .select(F.least("l._doc", "r._doc").alias("a"), F.greatest("l._doc", "r._doc").alias("b"))
+                 .distinct().join(compared, ["a", "b"], "left_anti").checkpoint())
+        compared = compared.union(pairs)
+        links = links.union(alike(pairs, texts, threshold)).checkpoint()
 
     degree = links.select(F.explode(F.array("a", "b")).alias("_first")).groupBy("_first").agg(F.count(F.lit(1)).alias("n_links"))
-    classes = components(links).withColumnsRenamed({"node": "_first", "component": "_class"})
-    own = copies.join(classes, "_first", "left").join(degree, "_first", "left")
-    return (texts.select("_doc").distinct().join(own.dropDuplicates(["_doc"]), "_doc", "left")
-            .select(F.col("_doc").alias(doc_id), F.coalesce("_class", "_first", "_doc").alias("class_id"),
+    # An id with several texts joins their classes.
+    several = copies.groupBy("_doc").agg(F.min("_first").alias("a"), F.max("_first").alias("last")).filter("a < last")
+    joined = copies.join(several, "_doc").filter("_first > a").select("a", F.col("_first").alias("b"))
+    classes = components(links.union(joined)).withColumnsRenamed({"node": "_first", "component": "_class"})
+    own = (copies.join(classes, "_first", "left").join(degree, "_first", "left")
+           .groupBy("_doc").agg(F.min(F.coalesce("_class", "_first")).alias("_class"), F.max("n_links").alias("n_links")))
+    return (texts.select("_doc").distinct().join(own, "_doc", "left")
+            .select(F.col("_doc").alias(doc_id), F.coalesce("_class", "_doc").alias("class_id"),
                     F.coalesce("n_links", F.lit(0)).cast("long").alias("n_links")))
