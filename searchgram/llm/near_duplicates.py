@@ -93,6 +93,8 @@ def alike(pairs: DataFrame, texts: DataFrame, threshold: float) -> DataFrame:
             out.append(shared / (len(a) + len(b) - shared))
         return pa.array(out, pa.float64())
 
+    # Pairs are few bytes but much work, so they are spread by number.
+    pairs = pairs.repartition(int(pairs.sparkSession.conf.get("spark.sql.shuffle.partitions")), "a", "b")
     left = pairs.join(texts, F.col("a") == F.col("_doc")).select("a", "b", F.col("_text").alias("_left"))
     both = left.join(texts, F.col("b") == F.col("_doc"))
     return both.filter(similarity(word_hashes(F.col("_left")), word_hashes(F.col("_text"))) >= threshold).select("a", "b")
@@ -175,11 +177,14 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     shared = placed.groupBy("prefix").agg(F.min("_doc").alias("first"), F.max("_doc").alias("last")) \
         .filter("first < last").select("prefix", "first").checkpoint()
     placed = placed.join(shared, "prefix").checkpoint()
+    # Only texts that share a prefix are ever compared; they are saved once.
+    candidates = texts.join(placed.select("_doc").distinct(), "_doc", "left_semi").checkpoint()
     compared = placed.filter("_doc > first").select(F.col("first").alias("a"), F.col("_doc").alias("b")).distinct()
-    links = alike(compared, texts, threshold).checkpoint()
+    links = alike(compared, candidates, threshold).checkpoint()
 
     rest = unsettled(placed.select("prefix", "_doc"), links).drop("class")
-    counts = shared_shingles(texts.join(rest.select("_doc").distinct(), "_doc", "left_semi"))
+    candidates = candidates.join(rest.select("_doc").distinct(), "_doc", "left_semi").checkpoint()
+    counts = shared_shingles(candidates)
     rest = (rest.join(counts.filter(F.col("shared") >= threshold * (F.col("shared") + F.col("own"))), "_doc")
             .join(signed.select("_doc", "sketch"), "_doc"))
     for original in (True, False):
@@ -193,7 +198,7 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
                  .select(F.least("l._doc", "r._doc").alias("a"), F.greatest("l._doc", "r._doc").alias("b"))
                  .distinct().join(compared, ["a", "b"], "left_anti").checkpoint())
         compared = compared.union(pairs)
-        links = links.union(alike(pairs, texts, threshold)).checkpoint()
+        links = links.union(alike(pairs, candidates, threshold)).checkpoint()
 
     degree = links.select(F.explode(F.array("a", "b")).alias("_first")).groupBy("_first").agg(F.count(F.lit(1)).alias("n_links"))
     # An id with several texts joins their classes.
