@@ -23,6 +23,9 @@ SHINGLE = 5
 THRESHOLD = 0.8
 HASHES = 128
 RECALL = 0.999
+# Texts and characters in each part of a class whose links are counted together.
+PART_TEXTS = 500
+PART_CHARS = 4_000_000
 
 
 def shingles(words: np.ndarray) -> np.ndarray:
@@ -30,6 +33,11 @@ def shingles(words: np.ndarray) -> np.ndarray:
     return np.unique(window_hashes(words, min(SHINGLE, max(len(words), 1))))
 
 
+def identity(own: np.ndarray) -> tuple[np.uint64, np.uint64]:
+    """Two sums over the shingles of a text that identify their set."""
+    return own.sum(), (own * (own >> np.uint64(31))).sum()
+
+
 def prefix_length(threshold: float, hashes: int = HASHES, recall: float = RECALL) -> int:
     """The longest prefix at which the tries still find a pair of similarity ``threshold`` with chance ``recall``.
 
@@ -66,7 +74,7 @@ def signatures(texts: DataFrame) -> DataFrame:
                     values += shifts
                     np.minimum(least, values.min(axis=0), out=least)
                 docs.append(doc)
-                sets.append((own.sum(), (own * (own >> np.uint64(31))).sum()))
+                sets.append(identity(own))
                 found.append((least >> np.uint64(32)).astype(np.uint32).view(np.int32))
             sums = np.array(sets, np.uint64).reshape(-1, 2).view(np.int64)
             least = np.array(found, np.int32).reshape(-1, HASHES)
@@ -142,14 +150,80 @@ def unsettled(placed: DataFrame, links: DataFrame) -> DataFrame:
     return rows.join(mixed.select("prefix"), "prefix").checkpoint()
 
 
+def shared_counts(left: list[np.ndarray], right: list[np.ndarray]) -> np.ndarray:
+    """How many shingles each set of ``left`` has in common with each one of ``right``."""
+    sets = left + right
+    values, column = np.unique(np.concatenate(sets), return_inverse=True)
+    row = np.repeat(np.arange(len(sets)), [len(s) for s in sets])
+    # Shingles of a single set are in no intersection.
+    often = np.bincount(column, minlength=len(values)) > 1
+    row, column = row[often[column]], (np.cumsum(often) - 1)[column[often[column]]]
+    order = np.argsort(column, kind="stable")
+    row, column = row[order], column[order]
+    out = np.zeros((len(left), len(right)), np.float32)
+    for start in range(0, int(often.sum()), 4096):
+        a, b = np.searchsorted(column, [start, start + 4096])
+        held = np.zeros((len(sets), min(4096, column[-1] + 1 - start)), np.float32)
+        held[row[a:b], column[a:b] - start] = 1
+        out += held[: len(left)] @ held[len(left) :].T
+    return out
+
+
+def count_links(members: DataFrame, texts: DataFrame, threshold: float) -> DataFrame:
+    """(set_a, set_b, n_links) for the ``texts`` of each class of three or more in ``members`` (node, component).
+
+    All texts of a class are compared with each other. A large class is dealt
+    into parts; each two parts meet in a block of their own, which returns a
+    count for each text and no pairs.
+    """
+    def listed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = [shingles(words) for words in list_values(batch.column(2))]
+            sums = np.array([identity(own) for own in found], np.uint64).reshape(-1, 2).view(np.int64)
+            ends = np.cumsum([0, *map(len, found)]).astype(np.int32)
+            values = np.concatenate([np.empty(0, np.uint64), *found]).view(np.int64)
+            yield pa.RecordBatch.from_arrays(
+                [batch.column(0), batch.column(1), pa.array(sums[:, 0].copy()), pa.array(sums[:, 1].copy()),
+                 pa.ListArray.from_arrays(pa.array(ends), pa.array(values))],
+                ["component", "parts", "set_a", "set_b", "shingles"])
+
+    def count(block: pa.Table) -> pa.Table:
+        block = block.combine_chunks()
+        part, low, high, set_a, set_b = (block[c].to_numpy() for c in ("part", "low", "high", "set_a", "set_b"))
+        # Repeated rows of a document hold the same set.
+        once = np.unique(np.stack([set_a, set_b]), axis=1, return_index=True)[1]
+        held = list_values(block["shingles"].chunk(0))
+        left, right = once[part[once] == low[0]], once[part[once] == high[0]]
+        shared = shared_counts([held[i] for i in left], [held[i] for i in right])
+        sizes = np.array([len(h) for h in held])
+        found = shared / (sizes[left][:, None] + sizes[right] - shared.astype(np.float64)) >= threshold
+        if low[0] == high[0]:
+            rows, counts = left, found.sum(axis=1) - 1
+        else:
+            rows, counts = np.concatenate([left, right]), np.concatenate([found.sum(axis=1), found.sum(axis=0)])
+        return pa.table({"set_a": set_a[rows], "set_b": set_b[rows], "n_links": counts.astype(np.int64)})
+
+    on = F.col("_doc") == F.col("node")
+    parts = F.ceil(F.greatest(F.count(F.lit(1)) / PART_TEXTS, F.sum("chars") / PART_CHARS)).cast("int")
+    large = (texts.select("_doc", F.length("_text").alias("chars")).join(members, on).groupBy("component")
+             .agg(F.count(F.lit(1)).alias("size"), parts.alias("parts")).filter("size > 2").drop("size"))
+    sets = (texts.join(members.join(large, "component"), on).select("component", "parts", word_hashes(F.col("_text")).alias("_words"))
+            .mapInArrow(listed, "component long, parts int, set_a long, set_b long, shingles array<long>"))
+    met = (sets.withColumn("part", F.expr("int(pmod(set_a, parts))")).withColumn("other", F.explode(F.expr("sequence(0, parts - 1)")))
+           .select("component", F.least("part", "other").alias("low"), F.greatest("part", "other").alias("high"),
+                   "part", "set_a", "set_b", "shingles"))
+    return (met.groupBy("component", "low", "high").applyInArrow(count, "set_a long, set_b long, n_links long")
+            .groupBy("set_a", "set_b").agg(F.sum("n_links").alias("n_links")))
+
+
 def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
                     threshold: float = THRESHOLD) -> DataFrame:
     """(doc_id, class_id, n_links) for each document id.
 
     Documents linked by a similarity of ``threshold`` or more, directly or
     through others, form a class, named by its smallest id. ``n_links``
-    counts the links found to other texts; documents with the same shingles
-    share theirs. A text without words, or unlike all others, is a class of
+    counts the other texts of the class that are so alike; documents with the
+    same shingles share theirs. A text without words, or unlike all others, is a class of
     its own with 0 links. Rows that repeat an id are one document, alike to
     all that any of its texts is alike to; rows without an id are left out.
     Ids are whole numbers.
@@ -160,14 +234,15 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     classes, its texts are compared with the one that has the fewest shingles
     of its own, as an original has among its edited copies. Last come all
     pairs between the classes that are left under a prefix, unless counts of
-    shared shingles or the sketches rule them out.
+    shared shingles or the sketches rule them out. That settles the classes;
+    the links are then counted among all texts of each class.
     """
     checkpoint_root(docs.sparkSession)
     texts = (docs.filter(F.col(doc_id).isNotNull())
              .select(F.col(doc_id).cast("long").alias("_doc"), F.col(text).alias("_text")))
     signed = signatures(texts.select("_doc", word_hashes(F.col("_text")).alias("_words"))).checkpoint()
     same = signed.groupBy("set_a", "set_b").agg(F.min("_doc").alias("_first")).checkpoint()
-    copies = signed.join(same, ["set_a", "set_b"]).select("_doc", "_first")
+    copies = signed.join(same, ["set_a", "set_b"]).select("_doc", "_first", "set_a", "set_b")
 
     size = prefix_length(threshold)
     tries = F.transform(F.sequence(F.lit(0), F.lit(HASHES // size - 1)), lambda tree: F.struct(
@@ -178,7 +253,7 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
         .filter("first < last").select("prefix", "first").checkpoint()
     placed = placed.join(shared, "prefix").checkpoint()
     # Only texts that share a prefix are ever compared; they are saved once.
-    candidates = texts.join(placed.select("_doc").distinct(), "_doc", "left_semi").checkpoint()
+    candidates = alike_texts = texts.join(placed.select("_doc").distinct(), "_doc", "left_semi").checkpoint()
     compared = placed.filter("_doc > first").select(F.col("first").alias("a"), F.col("_doc").alias("b")).distinct()
     links = alike(compared, candidates, threshold).checkpoint()
 
@@ -200,13 +275,19 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
         compared = compared.union(pairs)
         links = links.union(alike(pairs, candidates, threshold)).checkpoint()
 
-    degree = links.select(F.explode(F.array("a", "b")).alias("_first")).groupBy("_first").agg(F.count(F.lit(1)).alias("n_links"))
+    linked = components(links)
+    members = linked.union(linked.select("component", "component")).distinct().checkpoint()
+    counted = count_links(members, alike_texts, threshold)
     # An id with several texts joins their classes.
     several = copies.groupBy("_doc").agg(F.min("_first").alias("a"), F.max("_first").alias("last")).filter("a < last")
     joined = copies.join(several, "_doc").filter("_first > a").select("a", F.col("_first").alias("b"))
-    classes = components(links.union(joined)).withColumnsRenamed({"node": "_first", "component": "_class"})
-    own = (copies.join(classes, "_first", "left").join(degree, "_first", "left")
-           .groupBy("_doc").agg(F.min(F.coalesce("_class", "_first")).alias("_class"), F.max("n_links").alias("n_links")))
+    classes = linked if joined.isEmpty() else components(linked.toDF("a", "b").union(joined))
+    classes = classes.toDF("_first", "_class")
+    # A class of two texts has the one link that made it.
+    degree = F.coalesce("n_links", F.when(F.col("node").isNotNull(), 1), F.lit(0))
+    own = (copies.join(classes, "_first", "left").join(members, F.col("_first") == F.col("node"), "left")
+           .join(counted, ["set_a", "set_b"], "left")
+           .groupBy("_doc").agg(F.min(F.coalesce("_class", "_first")).alias("_class"), F.max(degree).alias("n_links")))
     return (texts.select("_doc").distinct().join(own, "_doc", "left")
             .select(F.col("_doc").alias(doc_id), F.coalesce("_class", "_doc").alias("class_id"),
                     F.coalesce("n_links", F.lit(0)).cast("long").alias("n_links")))
