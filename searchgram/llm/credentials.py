@@ -1,8 +1,8 @@
 """Search for secrets in texts, including credentials split into several parts.
 
 Strong patterns are reported wherever they match. Parts that prove little by
-themselves (a user name, a short password, a server address) are reported
-only next to the parts that complete them.
+themselves (a user name, a short password, a long value without a name, a
+server address) are reported only next to the parts that complete them.
 """
 
 from __future__ import annotations
@@ -33,17 +33,26 @@ class Kind(NamedTuple):
     pattern: str
 
 
+# Names whose values are no secrets, however long.
+ACCOUNT = r"""\b(?i:user(?:name)?|login|client_?id)["']?"""
+
 KINDS = [
     Kind("assign", "short_assign", 12, "secret",
          r"""(?i:password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""),
     Kind("access", "short_access", 18, "access", r"(AKIA[A-Z0-9]+)"),
     Kind("hex", None, 16, "secret", r"([0-9a-f]{16,})"),
     Kind(None, "user", 1 << 30, "access",
-         r"""\b(?i:user(?:name)?|login|client_?id)["']?\x20*[:=]\x20*["']?([A-Za-z0-9@_.-]+)"""),
+         ACCOUNT + r"""\x20*[:=]\x20*["']?([A-Za-z0-9@_.-]+)"""),
     Kind(None, "endpoint", 1 << 30, "endpoint", r"""\b(?i:https?|ftp|s3|jdbc:\w+|postgres|mysql|redis)://([^\s"'<>]+)"""),
+    Kind(None, "named_key", 1 << 30, "secret",
+         r"""(?i:(?:secret|private)[_\x20-]?(?:access[_\x20-]?)?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""),
+    # Long base64 values by themselves; capitals, small letters and digits tell them from words and paths.
+    Kind(None, "bare_key", 1 << 30, "secret",
+         r"(?<![A-Za-z0-9+/_-])(?=[A-Za-z0-9+/_-]{40})(?=[a-z0-9+/_-]*[A-Z])(?=[A-Z0-9+/_-]*[a-z])(?=[A-Za-z+/_-]*[0-9])"
+         r"(?<!" + ACCOUNT + r"""\x20{0,9}[:=]\x20{0,9}["']?)([A-Za-z0-9+/_-]+={0,2})"""),
 ]
 # The order of kinds whose spans start at the same place.
-NAMES = ["assign", "access", "hex", "short_assign", "short_access", "user", "endpoint"]
+NAMES = ["assign", "access", "hex", "short_assign", "short_access", "user", "endpoint", "named_key", "bare_key"]
 STRONG = NAMES[:3]
 
 
