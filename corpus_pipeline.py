@@ -26,9 +26,19 @@ def line_dedup(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
 
 
 def near_duplicate_dedup(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
-    """Keep one document, the one with the smallest id, of each class of near duplicates."""
-    classes = near_duplicates.near_duplicates(docs)
-    return docs.join(classes.filter("doc_id <> class_id"), "doc_id", "left_anti").select(docs.columns)
+    """Keep one document, the one with the smallest id, of each class of near duplicates.
+
+    Rows are compared by a number of their own: unlike texts that share an id
+    all stay, and copies go also if they share an id or have none. The
+    numbers are saved, since another reading could deal them differently.
+    """
+    path = work_dir(spark, "numbered")
+    docs.withColumn("_row", F.monotonically_increasing_id()).write.parquet(path)
+    rows = spark.read.parquet(path)
+    classes = near_duplicates.near_duplicates(rows, "_row").join(rows.select("_row", "doc_id"), "_row").checkpoint()
+    first = F.min_by("_row", F.struct(F.col("doc_id").isNull(), "doc_id", "_row"))
+    dropped = classes.join(classes.groupBy("class_id").agg(first.alias("_row")), "_row", "left_anti")
+    return rows.join(dropped, "_row", "left_anti").select(docs.columns)
 
 
 def secret_masking(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
