@@ -1,8 +1,8 @@
 """Documents whose sets of five-word shingles are alike.
 
-Candidates come from a forest of prefix tries over MinHash signatures: texts
-with much in common share a prefix in one of them. Candidates are then
-compared exactly.
+Candidates come from MinHash signatures cut into bands of equal length: texts
+with much in common agree in all values of at least one band, which gives them
+a common prefix. Candidates are then compared exactly.
 """
 
 from __future__ import annotations
@@ -39,10 +39,9 @@ def identity(own: np.ndarray) -> tuple[np.uint64, np.uint64]:
 
 
 def prefix_length(threshold: float, hashes: int = HASHES, recall: float = RECALL) -> int:
-    """The longest prefix at which the tries still find a pair of similarity ``threshold`` with chance ``recall``.
+    """The longest band with which a pair of similarity ``threshold`` is still found with chance ``recall``.
 
-    Prefixes are shortened one value at a time; shorter ones also leave
-    values for more tries.
+    Shorter bands agree more often, and the signature has more of them.
     """
     length = hashes
     while length > 1 and 1 - (1 - threshold**length) ** (hashes // length) < recall:
@@ -245,10 +244,10 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     copies = signed.join(same, ["set_a", "set_b"]).select("_doc", "_first", "set_a", "set_b")
 
     size = prefix_length(threshold)
-    tries = F.transform(F.sequence(F.lit(0), F.lit(HASHES // size - 1)), lambda tree: F.struct(
-        F.xxhash64(tree, F.slice("signature", tree * size + 1, F.lit(size))).alias("prefix")))
+    bands = F.transform(F.sequence(F.lit(0), F.lit(HASHES // size - 1)), lambda band: F.struct(
+        F.xxhash64(band, F.slice("signature", band * size + 1, F.lit(size))).alias("prefix")))
     placed = (signed.join(same.select(F.col("_first").alias("_doc")).distinct(), "_doc", "left_semi")
-              .select("_doc", F.inline(tries)))
+              .select("_doc", F.inline(bands)))
     shared = placed.groupBy("prefix").agg(F.min("_doc").alias("first"), F.max("_doc").alias("last")) \
         .filter("first < last").select("prefix", "first").checkpoint()
     placed = placed.join(shared, "prefix").checkpoint()
