@@ -11,7 +11,9 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from searchgram.llm import bpe, credentials, fingerprints, lines, near_duplicates, packing, quality, repeats, sharding, url_rules
+from searchgram.llm import (
+    bpe, credentials, fingerprints, lines, near_duplicates, packing, quality, ranked_search, repeats, sharding, toxicity, url_rules,
+)
 from searchgram.llm.text import or_empty
 
 SHARDS = 8
@@ -132,3 +134,20 @@ def document_tokens(spark: SparkSession, tables: str) -> DataFrame:
     return docs.select("doc_id", F.size("ids").cast("long").alias("n_tokens"),
                        sha256(F.array_join(F.col("ids").cast("array<string>"), ",")).alias("ids_sha256"),
                        sha256(F.col("decoded")).alias("decoded_sha256"))
+
+
+def document_toxicity(spark: SparkSession, tables: str) -> DataFrame:
+    """A toxicity score for each document, by a model that has seen the labels of three quarters of them."""
+    docs = table(spark, tables, "documents").select("doc_id", "text")
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4 == 2
+    seen = toxicity.labelled_sample(docs, table(spark, tables, "labels").filter(~held_out))
+    model = toxicity.fit(*zip(*seen, strict=True)) if seen else toxicity.Field()
+    found = docs.select("doc_id", held_out.alias("held_out"), toxicity.toxicity(F.col("text"), model).alias("found"))
+    spans = F.array_join(F.transform("found.spans", lambda s: F.concat_ws(":", s["start"], s["end"])), ",")
+    return found.select("doc_id", "held_out", F.col("found.score").alias("score"),
+                        (F.col("found.score") >= 0.3).cast("int").alias("predicted"), spans.alias("spans"))
+
+
+def best_documents(spark: SparkSession, tables: str) -> DataFrame:
+    """The 50 documents that match each benchmark item best."""
+    return ranked_search.search(table(spark, tables, "documents"), table(spark, tables, "benchmark"))
