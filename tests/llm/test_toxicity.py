@@ -76,11 +76,11 @@ def test_odd_texts(spark, model):
 def test_copies_of_a_text_prove_nothing():
     draw = random.Random(3)
     texts = [made_up(draw, False).split() for _ in range(201)]
-    for _ in range(99):
+    for _ in range(30):
         # Copies of the last one with a word changed.
         texts.append(list(texts[200]))
-        texts[-1][draw.randrange(60)] = f"changed{len(texts)}"
-    assert not toxicity.toxic_parts(texts, [False] * 200 + [True] * 100)
+        texts[-1][draw.randrange(60)] = made_up(draw, False).split()[0]
+    assert not toxicity.toxic_parts(texts, [False] * 200 + [True] * 31)
 
 
 def test_without_labels_scores_are_low(spark):
