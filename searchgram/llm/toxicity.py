@@ -33,6 +33,8 @@ RIDGE = 0.01
 STEMS = (4, 5)
 # Different words that share a beginning before it counts.
 FORMS = 5
+# Share of a word's uses that must differ in their neighbours.
+VARIED = 0.2
 # Odds of words that a process remembers before it starts anew.
 MEMORY = 1_000_000
 # Words scored at once; a longer text is scored by itself.
@@ -138,13 +140,15 @@ def probabilities(weights: np.ndarray, first: np.ndarray, model: Field) -> np.nd
 def toxic_parts(texts: list[list[str]], toxic: list[bool]) -> set[str]:
     """Words and beginnings that toxic documents hold ten times as often as others, and more often than chance explains.
 
-    A word counts once for each pair of neighbours that it has, so copies of a
-    text weigh no more than the text. Chance is judged by a likelihood ratio
-    test over all of them.
+    A word counts once for each pair of neighbours that it has, and only if
+    these vary, so copies of a text prove nothing. Chance is judged by a
+    likelihood ratio test over all of them.
     """
-    places = [set(), set()]
+    places, uses = [set(), set()], Counter()
     for words, mark in zip(texts, toxic, strict=True):
         places[mark].update(zip(["", *words], words, [*words[1:], ""]))
+        if mark:
+            uses.update(part for word in words for part in parts_of(word))
     held = [Counter(part for _, word, _ in kind for part in parts_of(word)) for kind in places]
     share = len(places[1]) / max(len(places[0]) + len(places[1]), 1)
     limit = 2 * math.log(max(len(held[0] | held[1]), 1) / FALSE_WORDS)
@@ -155,7 +159,7 @@ def toxic_parts(texts: list[list[str]], toxic: list[bool]) -> set[str]:
     # A beginning that only few words share is no stem of its own.
     forms = Counter(part for word in {w for _, w, _ in places[1]} for part in parts_of(word))
     return {p for p, n in held[1].items() if n * (1 - share) > 10 * held[0][p] * share and surprise(n, held[0][p]) > limit
-            and (forms[p] >= FORMS or not p.endswith("*"))}
+            and n > VARIED * uses[p] and (forms[p] >= FORMS or not p.endswith("*"))}
 
 
 def fit(texts: Iterable[str], toxic: Iterable[bool]) -> Field:
