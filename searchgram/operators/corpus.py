@@ -9,10 +9,10 @@ the HTTP round trip.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from searchgram.operators.extract import tokenize_phrases
+from searchgram.operators.extract import extract_search_phrases, tokenize_phrases
 from searchgram.operators.ngrams import count_ngrams, search_ngrams
 
 
@@ -58,3 +58,29 @@ def question_phrases(lines: DataFrame) -> DataFrame:
 def question_ngram_counts(lines: DataFrame, max_n: int = 3) -> DataFrame:
     """ngram, count over the questions of all ok lines, as if each was replayed once."""
     return count_ngrams(search_ngrams(question_phrases(lines), max_n, keep=()))
+
+
+def logged_text(text: Column) -> Column:
+    """A request's text as the web server logs it: ``"`` and each UTF-8 byte outside 0x20-0x7E become ``\\xHH``."""
+    # One character stands for each byte.
+    letters = F.split(F.decode(F.encode(text, "UTF-8"), "ISO-8859-1"), "")
+    escaped = F.transform(letters, lambda c: F.when(c.rlike(r'[\x20\x21\x23-\x7E]') | (c == ""), c)
+                          .otherwise(F.concat(F.lit("\\x"), F.lpad(F.hex(F.ascii(c)), 2, "0"))))
+    return F.when(text.rlike(r'[^\x20\x21\x23-\x7E]'), F.array_join(escaped, "")).otherwise(text)
+
+
+def reconcile_replay(pairs: DataFrame, events: DataFrame) -> DataFrame:
+    """text, sent, received: questions of the corpus against batch searches in the log, both as joined tokens.
+
+    A question is cut at its first ``=``, as a logged value is. Both sides are
+    counted before they meet.
+    """
+    questions = unpivot_question_pairs(triage_question_pairs(pairs)) \
+        .select(F.substring_index(logged_text(F.col("phrase")), "=", 1).alias("phrase"))
+
+    def counted(phrases: DataFrame, sent: int) -> DataFrame:
+        return (tokenize_phrases(phrases).groupBy(F.array_join("tokens", " ").alias("text")).agg(F.count(F.lit(1)).alias("n"))
+                .select("text", (F.col("n") * sent).alias("sent"), (F.col("n") * (1 - sent)).alias("received")))
+
+    both = counted(questions, 1).union(counted(extract_search_phrases(events).select("phrase"), 0))
+    return both.groupBy("text").agg(F.sum("sent").alias("sent"), F.sum("received").alias("received"))

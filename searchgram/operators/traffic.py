@@ -14,9 +14,10 @@ from pyspark.sql import functions as F
 
 from searchgram.functions import (
     client_of, decode_body, is_batch_search, is_live_search,
-    log_time_of, status_of, strip_controls,
+    log_time_of, may_hold, status_of, strip_controls,
 )
 from searchgram.operators.common import materialize
+from searchgram.operators.extract import ACCESS_LOG_PATTERN
 from searchgram.operators.intervals import to_seconds
 
 
@@ -197,6 +198,28 @@ def replay_traffic_share(events: DataFrame) -> DataFrame:
                           F.when(both > 0, F.col("batch_searches") / both))
 
 
+def crawler_search_share(events: DataFrame) -> DataFrame:
+    """day, source, batch_searches, searches, share per ingest day and source.
+
+    Sources are ``crawler`` (the user agent names a bot, crawler or spider),
+    ``replay`` (other batch searches) and ``human``. A day with searches has a
+    row for each of them.
+    """
+    line = F.col("line")
+    agent = F.lower(F.regexp_extract(line, ACCESS_LOG_PATTERN, 8))
+    searches = (events.where(may_hold(F.col("body"), "input") | may_hold(F.col("body"), "Input"))
+                .select(F.to_date("ingest_ts").alias("day"), decode_body(F.col("body")).alias("line"))
+                .select("day", "line", is_batch_search(line).alias("batch")).where(F.col("batch") | is_live_search(line))
+                .select("day", "batch", F.when(agent.rlike("bot|crawler|spider"), "crawler").when(F.col("batch"), "replay")
+                        .otherwise("human").alias("source")))
+    sources = ("crawler", "replay", "human")
+    days = searches.groupBy("day").agg(F.count(F.lit(1)).alias("all"), *[
+        F.struct(F.lit(s).alias("source"), F.count_if((F.col("source") == s) & F.col("batch")).alias("batch_searches"),
+                 F.count_if(F.col("source") == s).alias("searches")).alias(s) for s in sources])
+    return (days.select("day", "all", F.inline(F.array(*sources)))
+            .select("day", "source", "batch_searches", "searches", (F.col("searches") / F.col("all")).alias("share")))
+
+
 def heavy_client_windows(events: DataFrame, share: float = 0.05, minimum: int = 3) -> DataFrame:
     """client, hour, searches, hour_searches where one client sends more than
     ``share`` of an hour's searches and at least ``minimum`` of them."""

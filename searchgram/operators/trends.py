@@ -159,6 +159,27 @@ def top_terms_per_day(terms: DataFrame, n: int = 10) -> DataFrame:
             .select("day", "rank", "term", "count"))
 
 
+# Terms that a day's sketch keeps track of, and those it is asked for.
+SKETCH_TERMS = 100_000
+SKETCH_TOP = 1_000
+
+
+def approx_top_terms(terms: DataFrame, n: int = 10, tracked: int = SKETCH_TERMS) -> DataFrame:
+    """day, term, count_est: up to ``n`` of the heaviest terms of each UTC day of ``ts``.
+
+    Each task keeps a frequent-items sketch per day in place of all terms, and
+    the sketches are merged. Estimates are exact while a day has fewer than
+    ``tracked`` different terms; else they are off by at most 3.5 / ``tracked``
+    of the day's searches, which is far below the counts of leading terms.
+    """
+    top = F.call_function("approx_top_k", F.col("term"), F.lit(max(n, min(SKETCH_TOP, tracked))), F.lit(tracked))
+    found = (terms.where(F.col("ts").isNotNull()).groupBy(F.to_date("ts").alias("day")).agg(top.alias("top"))
+             .select("day", F.inline("top")))
+    w = Window.partitionBy("day").orderBy(F.col("count").desc(), F.col("item").asc())
+    return (found.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= n)
+            .select("day", F.col("item").alias("term"), F.col("count").cast("double").alias("count_est")))
+
+
 def term_first_seen(terms: DataFrame) -> DataFrame:
     """term, first_ts, last_ts, days, count over rows with a ``ts``.
 

@@ -37,3 +37,8 @@ def question_phrases(spark: SparkSession, base: str) -> DataFrame:
 def question_ngram_counts(spark: SparkSession, base: str, max_n: int = 3) -> DataFrame:
     """ngram, count over the corpus, as if every ok pair was replayed once."""
     return corpus.question_ngram_counts(tables.question_pairs(spark, base), max_n)
+
+
+def replay_reconcile(spark: SparkSession, base: str) -> DataFrame:
+    """text, sent, received: how often each question was sent and how often it reached the log."""
+    return corpus.reconcile_replay(tables.question_pairs(spark, base), tables.log_events(spark, base))

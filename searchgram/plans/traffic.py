@@ -103,3 +103,8 @@ def invalid_event_quarantine(spark: SparkSession, base: str,
 def parse_access_log(spark: SparkSession, base: str) -> DataFrame:
     """Each event split into the web server's fields, ``ok`` false when it does not parse."""
     return extract.parse_access_log(_events(spark, base))
+
+
+def crawler_search_share(spark: SparkSession, base: str) -> DataFrame:
+    """day, source, batch_searches, searches, share: each day's searches by crawlers, the replay tool and people."""
+    return traffic.crawler_search_share(_events(spark, base))

@@ -87,14 +87,8 @@ def term_first_seen(spark: SparkSession, base: str) -> DataFrame:
 
 
 def approx_top_terms(spark: SparkSession, base: str, n: int = 10) -> DataFrame:
-    """day, term, count_est: the heaviest live terms of each log-time day.
-
-    Counts are exact (merged map-side, spilling when large), which is
-    within any error bound; count_est is a double for callers that swap in
-    sketch-based counts.
-    """
-    top = trends.top_terms_per_day(_terms(spark, base), n)
-    return top.select("day", "term", F.col("count").cast("double").alias("count_est"))
+    """day, term, count_est: the heaviest live terms of each log-time day, from a sketch of bounded size."""
+    return trends.approx_top_terms(_terms(spark, base), n)
 
 
 def approx_distinct_clients_per_term(spark: SparkSession, base: str, rsd: float = 0.02) -> DataFrame:

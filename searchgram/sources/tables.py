@@ -40,6 +40,9 @@ QUESTION_PAIRS_SCHEMA = T.StructType([
     T.StructField("line", T.StringType()),
 ])
 
+# Bytes of files that one micro-batch of a stream reads.
+BATCH_BYTES = 64 * 1024**3
+
 SCHEMAS = {
     "log_events": LOG_EVENTS_SCHEMA,
     "count_lines": COUNT_LINES_SCHEMA,
@@ -79,12 +82,15 @@ def stream_log_events(spark: SparkSession, path: str,
     """Log events as a stream from a folder of Parquet files, or from one file.
 
     New files dropped into a folder are picked up in order of modification
-    time; ``max_files_per_trigger`` bounds each micro-batch.
+    time. A micro-batch takes files up to ``BATCH_BYTES``, or
+    ``max_files_per_trigger`` of them if given.
     """
     require_utc(spark)
     reader = spark.readStream.schema(LOG_EVENTS_SCHEMA)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", int(max_files_per_trigger))
+    else:
+        reader = reader.option("maxBytesPerTrigger", BATCH_BYTES)
     if os.path.isfile(path):
         # A single file streams as a one-file glob pattern (the file source
         # otherwise takes a plain path as its base folder).

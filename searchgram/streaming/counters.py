@@ -61,14 +61,23 @@ def start_event_counts(events: DataFrame, checkpoint: str, output: str, interval
     return _start(counts, "update", checkpoint, output, trigger, query_name)
 
 
-def read_event_counts(spark: SparkSession, output: str, interval="1 minute") -> DataFrame:
-    """interval_start, events from the sink, zero rows for idle intervals."""
+def read_event_counts(spark: SparkSession, output: str, interval="1 minute", ended: bool = False) -> DataFrame:
+    """interval_start, events of the finished intervals, zero rows for idle ones.
+
+    An interval is finished once an event of a later one has come; the last one
+    is left out until the input has ``ended``. A late event still raises the
+    count of its interval.
+    """
     seconds = to_seconds(interval)
     if not path_exists(spark, output):
         return spark.createDataFrame([], "interval_start timestamp, events bigint")
     counts = (spark.read.parquet(output).groupBy("interval_start")
               .agg(F.max("events").alias("events")))
-    return fill_interval_counts(counts, "interval_start", seconds, ["events"])
+    filled = fill_interval_counts(counts, "interval_start", seconds, ["events"])
+    if ended:
+        return filled
+    last = spark.read.parquet(output).agg(F.max("interval_start")).first()[0]
+    return filled.where(F.col("interval_start") < F.lit(last))
 
 
 def start_ngram_totals(events: DataFrame, checkpoint: str, output: str, max_n: int = 3,

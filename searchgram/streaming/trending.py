@@ -19,13 +19,15 @@ batch that reported it.
 
 from __future__ import annotations
 
+import json
 import os
+import time
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import StreamingQuery, StreamingQueryListener
 
-from searchgram.functions import decode_body, is_live_search
+from searchgram.functions import decode_body, is_live_search, may_hold
 from searchgram.operators import trends
 from searchgram.operators.trends import live_terms
 from searchgram.operators.intervals import to_seconds
@@ -38,7 +40,7 @@ def observe_counters(events: DataFrame, name: str = METRICS_NAME) -> DataFrame:
     """Attach the job's two counters to the event stream: all events, and
     events holding a live search. Spark reports them per micro-batch in the
     query progress (``observedMetrics``), computed in the same pass."""
-    live = is_live_search(decode_body(F.col("body")))
+    live = may_hold(F.col("body"), "Input") & is_live_search(decode_body(F.col("body")))
     return events.observe(name, F.count(F.lit(1)).alias("events"),
                           F.count_if(live).alias("searches"))
 
@@ -53,15 +55,59 @@ def trending_windows(events: DataFrame, interval="1 hour", n_window: int = 6, n_
                                       lateness)
 
 
-def counter_totals(query: StreamingQuery, name: str = METRICS_NAME) -> dict[str, int]:
-    """events and searches summed over the progress a query has recorded."""
-    totals = {"events": 0, "searches": 0}
-    for progress in query.recentProgress or []:
-        row = (progress.get("observedMetrics") or {}).get(name)
-        if row:
-            totals["events"] += int(row["events"])
-            totals["searches"] += int(row["searches"])
-    return totals
+class CounterLog(StreamingQueryListener):
+    """Saves the counters of each micro-batch as ``<checkpoint>/counters/<query id>/<batch id>``.
+
+    A query keeps its id when it resumes from its checkpoint, and a repeated
+    batch replaces its own counters, so totals hold over any number of batches
+    and restarts. Only a driver lost right between a batch's commit and its
+    report leaves that batch out.
+    """
+
+    def __init__(self, spark: SparkSession, checkpoint: str):
+        self.spark = spark
+        self.folder = counter_folder(checkpoint)
+        self.run_id: str | None = None
+
+    def onQueryStarted(self, event) -> None:
+        pass
+
+    def onQueryIdle(self, event) -> None:
+        pass
+
+    def onQueryProgress(self, event) -> None:
+        row = event.progress.observedMetrics.get(METRICS_NAME)
+        # Queries over the same session report here too; they differ by their ids.
+        if row is not None:
+            path = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{self.folder}/{event.progress.id}/{event.progress.batchId}")
+            out = path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).create(path, True)
+            out.writeBytes(json.dumps({"events": row["events"], "searches": row["searches"]}))
+            out.close()
+
+    def onQueryTerminated(self, event) -> None:
+        # Of this run: the id stays the same when a query resumes.
+        if str(event.runId) == self.run_id:
+            self.spark.streams.removeListener(self)
+
+
+def counter_folder(checkpoint: str) -> str:
+    return f"{checkpoint.rstrip('/')}/counters"
+
+
+def counter_totals(spark: SparkSession, checkpoint: str, wait: float = 10) -> dict[str, int]:
+    """events and searches of all batches that the query of ``checkpoint`` has committed.
+
+    Reports arrive a moment after a batch; up to ``wait`` seconds are given to the last one.
+    """
+    last = last_committed_batch(spark, checkpoint)
+    if last < 0:
+        return {"events": 0, "searches": 0}
+    folder = f"{counter_folder(checkpoint)}/{spark.read.json(f'{checkpoint}/metadata').first()['id']}"
+    until = time.monotonic() + wait
+    while not path_exists(spark, f"{folder}/{last}") and time.monotonic() < until:
+        time.sleep(0.1)
+    total = spark.read.schema("events bigint, searches bigint").json(folder).agg(F.sum("events"), F.sum("searches")).first()
+    return {"events": total[0] or 0, "searches": total[1] or 0}
 
 
 class WindowRankingWriter:
@@ -112,8 +158,11 @@ def start_trending(events: DataFrame, checkpoint: str, output: str, interval="1
               .foreachBatch(WindowRankingWriter(output, n)))
     if query_name:
         writer = writer.queryName(query_name)
-    writer = writer.trigger(**(trigger or {"availableNow": True}))
-    return writer.start()
+    log = CounterLog(events.sparkSession, checkpoint)
+    events.sparkSession.streams.addListener(log)
+    query = writer.trigger(**(trigger or {"availableNow": True})).start()
+    log.run_id = str(query.runId)
+    return query
 
 
 def batch_tag(batch_id: int, suffix: str = "") -> str:

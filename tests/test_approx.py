@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import functions as F
 
 from searchgram.functions import client_of
-from searchgram.operators import extract
+from searchgram.operators import extract, trends as trend_ops
 from searchgram.plans import model, trends
 from searchgram.sources import tables
 
@@ -52,3 +52,19 @@ def test_approx_top_terms_are_exact_top_terms(spark, sf001):
     got = {(r["day"], r["term"]): r["count_est"] for r in trends.approx_top_terms(spark, sf001).collect()}
     exact = {(r["day"], r["term"]): r["count"] for r in trends.top_terms_per_day(spark, sf001).collect()}
     assert got == {k: float(v) for k, v in exact.items()}
+
+
+def test_top_terms_from_a_small_sketch(spark):
+    """Few terms of many are heavy; the sketch tracks far fewer than there are, and errors stay within the stated bound."""
+    rows = spark.range(200_000).select(
+        F.timestamp_seconds(F.lit(0)).alias("ts"),
+        F.when(F.col("id") % 2 == 0, F.concat(F.lit("heavy"), F.floor(F.sqrt(F.pmod(F.xxhash64("id"), F.lit(400)))).cast("string")))
+        .otherwise(F.concat(F.lit("rare"), F.col("id"))).alias("term")).repartition(8)
+    exact = {r["term"]: r["count"] for r in rows.where("term like 'heavy%'").groupBy("term").count().collect()}
+    ordered = sorted(exact.values(), reverse=True)
+    found = {r["term"]: r["count_est"] for r in trend_ops.approx_top_terms(rows, 10, tracked=5000).collect()}
+    assert len(found) == 10
+    for term, count in exact.items():
+        assert term in found or count < 1.02 * ordered[9]
+    for term, estimate in found.items():
+        assert exact[term] >= 0.98 * ordered[9] and abs(estimate - exact[term]) <= 3.5 / 5000 * 200_000

@@ -58,7 +58,7 @@ def test_archive_has_every_body_once(spark, sf0001, staged, tmp_dir):
     q.awaitTermination()
     q = archive.start_archive(tables.stream_log_events(spark, staged, 1), ck, out, max_records=50)
     q.awaitTermination()
-    stored = archive.read_archive(spark, out)
+    stored = archive.read_archive(spark, out).select("day", "line")
     events = tables.log_events(spark, sf0001)
     # Every body once, byte for byte; a broken body holding a line feed
     # reads back as several lines.
@@ -115,8 +115,8 @@ def test_fan_out_delivers_each_event_to_both(spark, sf0001, tmp_dir):
     # Each branch equals its job run alone on the same table.
     alone = os.path.join(tmp_dir, "alone")
     jobs.log_archive_stream(spark, sf0001, os.path.join(alone, "archive"))
-    assert rows(archive.read_archive(spark, os.path.join(tmp_dir, "archive"))) == \
-        rows(archive.read_archive(spark, os.path.join(alone, "archive", "out")))
+    assert rows(archive.read_bodies(spark, os.path.join(tmp_dir, "archive"))) == \
+        rows(archive.read_bodies(spark, os.path.join(alone, "archive", "out")))
     jobs.trending_terms_stream(spark, sf0001, os.path.join(alone, "trending"))
     assert rows(trending.read_top(spark, os.path.join(tmp_dir, "trending"))) == \
         rows(trending.read_top(spark, os.path.join(alone, "trending", "out")))
@@ -127,7 +127,7 @@ def test_counters_reported_while_streaming(spark, sf0001, staged, tmp_dir):
     q = trending.start_trending(tables.stream_log_events(spark, staged, 1),
                                 os.path.join(tmp_dir, "ck"), os.path.join(tmp_dir, "out"))
     q.awaitTermination()
-    totals = trending.counter_totals(q)
+    totals = trending.counter_totals(spark, os.path.join(tmp_dir, "ck"))
     batch = traffic.match_metrics(spark, sf0001).first()
     assert totals == {"events": batch["events"], "searches": batch["searches"]}
 
@@ -197,7 +197,10 @@ def test_late_events_are_counted_and_kept(spark, tmp_dir):
     for _ in range(2):  # the second run finds nothing new
         for start, out in ((counters.start_event_counts, counted), (counters.start_dedupe, kept)):
             start(tables.stream_log_events(spark, feed, 1), f"{out}-ck", out).awaitTermination()
-    assert counters.read_event_counts(spark, counted).groupBy().sum("events").first()[0] == 33
+    assert counters.read_event_counts(spark, counted, ended=True).groupBy().sum("events").first()[0] == 33
+    # The last minute, 09:09, may still fill up.
+    finished = counters.read_event_counts(spark, counted).agg(F.sum("events"), F.max("interval_start")).first()
+    assert finished[0] == 32 and finished[1].minute == 8
     assert counters.read_dedupe_output(spark, kept).count() == 30
 
 
