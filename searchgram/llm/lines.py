@@ -59,9 +59,9 @@ def _document_key(doc_id: str, text: str) -> list[Column]:
 
 def shared_lines(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", min_chars: int = MIN_CHARS,
                  min_documents: int = MIN_DOCUMENTS, batches: int = BATCHES) -> DataFrame:
-    """The lines to remove: a row (_doc, _text, drops) for each document that loses any.
+    """The lines to remove: a row (_doc, _text, _drops) for each document that loses any.
 
-    ``drops`` holds the line numbers from 0. Lines are compared without
+    ``_drops`` holds the line numbers from 0. Lines are compared without
     white space at the ends and with A-Z in lower case.
     """
     spark = docs.sparkSession
@@ -86,7 +86,7 @@ def shared_lines(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", mi
         upper = lower
     kept = runs.entries().withColumnRenamed("keeper", "_doc")
     lost = held.join(kept, ["line", "check", "_doc"], "left_anti")
-    return lost.groupBy("_doc", "_text").agg(F.sort_array(F.collect_set("at")).alias("drops"))
+    return lost.groupBy("_doc", "_text").agg(F.sort_array(F.collect_set("at")).alias("_drops"))
 
 
 def drop_shared_lines(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", **limits) -> DataFrame:
@@ -103,11 +103,11 @@ def drop_shared_lines(docs: DataFrame, doc_id: str = "doc_id", text: str = "text
     lost = shared_lines(docs, doc_id, text, **limits)
     docs = docs.select(*kept, *_document_key(doc_id, text))
     same = docs["_doc"].eqNullSafe(lost["_doc"]) & (docs["_text"] == lost["_text"])
-    return (docs.join(lost, same, "left").select(*[docs[c] for c in kept], "drops")
+    return (docs.join(lost, same, "left").select(*[docs[c] for c in kept], "_drops")
             .withColumn("_lines", F.split(or_empty(F.col(text)), "\n"))
             .withColumn("n_lines", F.size("_lines").cast("long"))
-            .withColumn("_spans", F.transform("drops", lambda at: F.struct(at.alias("first"), (at + 1).alias("last"))))
-            .withColumn("n_dropped", F.coalesce(F.size("drops"), F.lit(0)).cast("long"))
-            .withColumn(text, F.when(F.col("drops").isNull(), or_empty(F.col(text)))
+            .withColumn("_spans", F.transform("_drops", lambda at: F.struct(at.alias("first"), (at + 1).alias("last"))))
+            .withColumn("n_dropped", F.coalesce(F.size("_drops"), F.lit(0)).cast("long"))
+            .withColumn(text, F.when(F.col("_drops").isNull(), or_empty(F.col(text)))
                         .otherwise(F.array_join(without("_lines", "_spans"), "\n")))
             .select(*kept, "n_lines", "n_dropped"))

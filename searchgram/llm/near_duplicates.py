@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from searchgram.llm.graph import components
+from searchgram.llm.tables import saved
 from searchgram.llm.text import word_hashes
 from searchgram.llm.windows import list_values, window_hashes
 from searchgram.session import checkpoint_root
@@ -26,6 +27,8 @@ RECALL = 0.999
 # Texts and characters in each part of a class whose links are counted together.
 PART_TEXTS = 500
 PART_CHARS = 4_000_000
+# Unsettled texts under a prefix from which on they are compared in such parts, not as pairs.
+CROWD = 100
 
 
 def shingles(words: np.ndarray) -> np.ndarray:
@@ -107,8 +110,8 @@ def alike(pairs: DataFrame, texts: DataFrame, threshold: float) -> DataFrame:
     return both.filter(similarity(word_hashes(F.col("_left")), word_hashes(F.col("_text"))) >= threshold).select("a", "b")
 
 
-def shared_shingles(texts: DataFrame) -> DataFrame:
-    """(_doc, shared, own) for each of ``texts``: its shingles that another one holds too, and those it alone holds."""
+def shingle_sets(texts: DataFrame) -> DataFrame:
+    """(holder, shingles) for each of ``texts``; the holder is its id and a hash of the text, as an id may have several."""
 
     @F.arrow_udf("array<long>")
     def listed(words: pa.Array) -> pa.Array:
@@ -116,13 +119,17 @@ def shared_shingles(texts: DataFrame) -> DataFrame:
         ends = np.cumsum([0, *map(len, found)]).astype(np.int32)
         return pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate([np.empty(0, np.int64), *found])))
 
-    held = texts.select(F.struct("_doc", F.xxhash64("_text").alias("copy")).alias("holder"),
-                        listed(word_hashes(F.col("_text"))).alias("shingles")).checkpoint()
-    single = (held.select("holder", F.explode("shingles").alias("shingle")).groupBy("shingle")
+    return texts.select(F.struct("_doc", F.xxhash64("_text").alias("copy")).alias("holder"),
+                        listed(word_hashes(F.col("_text"))).alias("shingles"))
+
+
+def shared_shingles(sets: DataFrame) -> DataFrame:
+    """(_doc, shared, own) for each of ``sets``: its shingles that another one holds too, and those it alone holds."""
+    single = (sets.select("holder", F.explode("shingles").alias("shingle")).groupBy("shingle")
               .agg(F.count(F.lit(1)).alias("holders"), F.min("holder").alias("holder")).filter("holders = 1")
               .groupBy("holder").agg(F.count(F.lit(1)).alias("own")))
     own = F.coalesce("own", F.lit(0))
-    return held.join(single, "holder", "left").select("holder._doc", (F.size("shingles") - own).alias("shared"), own.alias("own"))
+    return sets.join(single, "holder", "left").select("holder._doc", (F.size("shingles") - own).alias("shared"), own.alias("own"))
 
 
 def may_be_alike(threshold: float) -> Column:
@@ -168,6 +175,32 @@ def shared_counts(left: list[np.ndarray], right: list[np.ndarray]) -> np.ndarray
     return out
 
 
+def crowd_links(rest: DataFrame, sets: DataFrame, threshold: float) -> DataFrame:
+    """(a, b): links between the classes of crowded prefixes.
+
+    ``rest`` has prefix, _doc and class, and parts, the number of parts that
+    its texts are dealt into. Each two parts meet in a block of their own, which
+    compares all their sets at once and returns a link for two classes at most.
+    """
+    def compare(block: pa.Table) -> pa.Table:
+        block = block.combine_chunks()
+        part, low, high, docs, classes = (block[c].to_numpy() for c in ("part", "low", "high", "_doc", "class"))
+        held = list_values(block["shingles"].chunk(0))
+        left, right = np.flatnonzero(part == low[0]), np.flatnonzero(part == high[0])
+        shared = shared_counts([held[i] for i in left], [held[i] for i in right]).astype(np.float64)
+        sizes = np.array([len(h) for h in held])
+        linked = (shared / (sizes[left][:, None] + sizes[right] - shared) >= threshold) & (classes[left][:, None] != classes[right])
+        a, b = np.nonzero(linked)
+        once = np.unique(np.stack([classes[left[a]], classes[right[b]]]), axis=1, return_index=True)[1]
+        ends = np.sort(np.stack([docs[left[a[once]]], docs[right[b[once]]]]), axis=0)
+        return pa.table({"a": ends[0], "b": ends[1]})
+
+    met = (rest.join(sets.select("holder._doc", "shingles"), "_doc").withColumn("part", F.expr("int(pmod(xxhash64(_doc), parts))"))
+           .withColumn("other", F.explode(F.expr("sequence(0, parts - 1)")))
+           .select("prefix", F.least("part", "other").alias("low"), F.greatest("part", "other").alias("high"), "part", "_doc", "class", "shingles"))
+    return met.groupBy("prefix", "low", "high").applyInArrow(compare, "a long, b long").distinct()
+
+
 def count_links(members: DataFrame, texts: DataFrame, threshold: float) -> DataFrame:
     """(set_a, set_b, n_links) for the ``texts`` of each class of three or more in ``members`` (node, component).
 
@@ -231,15 +264,16 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     the smallest id under the same prefix, which settles most large groups
     with one comparison for each member. Where a prefix still joins several
     classes, its texts are compared with the one that has the fewest shingles
-    of its own, as an original has among its edited copies. Last come all
-    pairs between the classes that are left under a prefix, unless counts of
-    shared shingles or the sketches rule them out. That settles the classes;
-    the links are then counted among all texts of each class.
+    of its own, as an original has among its edited copies. Last come the
+    classes that are left under a prefix: in blocks of texts where it is
+    crowded, else as pairs, unless counts of shared shingles or the sketches
+    rule them out. That settles the classes; the links are then counted among
+    all texts of each class.
     """
     checkpoint_root(docs.sparkSession)
     texts = (docs.filter(F.col(doc_id).isNotNull())
              .select(F.col(doc_id).cast("long").alias("_doc"), F.col(text).alias("_text")))
-    signed = signatures(texts.select("_doc", word_hashes(F.col("_text")).alias("_words"))).checkpoint()
+    signed = saved(signatures(texts.select("_doc", word_hashes(F.col("_text")).alias("_words"))), "signatures")
     same = signed.groupBy("set_a", "set_b").agg(F.min("_doc").alias("_first")).checkpoint()
     copies = signed.join(same, ["set_a", "set_b"]).select("_doc", "_first", "set_a", "set_b")
 
@@ -250,20 +284,27 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
               .select("_doc", F.inline(bands)))
     shared = placed.groupBy("prefix").agg(F.min("_doc").alias("first"), F.max("_doc").alias("last")) \
         .filter("first < last").select("prefix", "first").checkpoint()
-    placed = placed.join(shared, "prefix").checkpoint()
+    placed = saved(placed.join(shared, "prefix"), "prefixes")
     # Only texts that share a prefix are ever compared; they are saved once.
-    candidates = alike_texts = texts.join(placed.select("_doc").distinct(), "_doc", "left_semi").checkpoint()
+    candidates = alike_texts = saved(texts.join(placed.select("_doc").distinct(), "_doc", "left_semi"), "compared-texts")
     compared = placed.filter("_doc > first").select(F.col("first").alias("a"), F.col("_doc").alias("b")).distinct()
     links = alike(compared, candidates, threshold).checkpoint()
 
     rest = unsettled(placed.select("prefix", "_doc"), links).drop("class")
-    candidates = candidates.join(rest.select("_doc").distinct(), "_doc", "left_semi").checkpoint()
-    counts = shared_shingles(candidates)
+    candidates = saved(candidates.join(rest.select("_doc").distinct(), "_doc", "left_semi"), "unsettled-texts")
+    sets = saved(shingle_sets(candidates), "shingles")
+    counts = shared_shingles(sets)
     rest = (rest.join(counts.filter(F.col("shared") >= threshold * (F.col("shared") + F.col("own"))), "_doc")
             .join(signed.select("_doc", "sketch"), "_doc"))
     for original in (True, False):
         rest = unsettled(rest.drop("class"), links)
         member = F.struct("_doc", "class", "shared", "own", "sketch")
+        if not original:
+            parts = F.ceil(F.greatest(F.count(F.lit(1)) / PART_TEXTS, F.sum(F.col("shared") + F.col("own")) * 6 / PART_CHARS)).cast("int")
+            crowded = (rest.groupBy("prefix").agg(F.count(F.lit(1)).alias("texts"), parts.alias("parts"))
+                       .filter(F.col("texts") > CROWD).drop("texts"))
+            links = links.union(crowd_links(rest.join(crowded, "prefix"), sets, threshold)).checkpoint()
+            rest = rest.join(crowded, "prefix", "left_anti")
         left = rest.select("prefix", member.alias("l"))
         if original:
             left = left.groupBy("prefix").agg(F.min_by("l", F.struct(F.expr("l.own / (l.own + l.shared)"), "l._doc")).alias("l"))

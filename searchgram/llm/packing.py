@@ -12,7 +12,7 @@ import re
 from bisect import bisect_left, insort
 from collections.abc import Iterator
 from functools import lru_cache
-from itertools import combinations
+from itertools import chain, combinations_with_replacement, islice
 from struct import pack as pack_numbers
 from zlib import crc32
 
@@ -20,37 +20,77 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
-from searchgram.session import checkpoint_root
+from searchgram.llm.tables import saved
 
 SEQUENCE = 2048
 # Pieces that one task packs together. A pool wastes at most part of one
 # sequence more than all pieces packed at once would.
 POOL = 8192
-# Words whose ids a process remembers before it starts anew, about 250 MB.
+# Words whose ids a process remembers before it forgets the older half, about
+# 250 MB, the longest such word, and characters of texts that are encoded together.
 MEMORY = 1_200_000
-WORD = re.compile(r"[^\x20\x09-\x0D]+")
+LONGEST = 100
+GROUP = 2_000_000
+# Lower-case Latin letters, then ASCII signs other than the apostrophe.
+PLAIN = re.compile(r"([a-zß-öø-ɏ]+)([!-&(-/:-@\[-`{-~]*)")
+COMBINING = re.compile("[\u0300-\u036f]")
 
 
 class WordTokenizer:
-    """Token ids of texts by a tokenizer whose tokens never span white space."""
+    """Token ids of texts by a tokenizer whose tokens never span white space.
+
+    The tokenizer must lower-case its input and part letters from other signs
+    before it merges bytes. So a plain word needs its letters looked up only
+    once, whatever signs follow them, and these skip the other steps.
+    """
 
     def __init__(self, spec: str):
-        from tokenizers import Tokenizer
         self.tokenizer = Tokenizer.from_str(spec)
-        self.known: dict[str, bytes] = {}
-
-    def encode(self, text: str) -> bytes:
-        """The ids as little-endian 32-bit numbers."""
-        words = WORD.findall(text)
-        new = [w for w in set(words) if w not in self.known]
-        if new:
-            if len(self.known) + len(new) > MEMORY:
-                self.known.clear()
-                new = list(set(words))
-            for word, found in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False), strict=True):
-                self.known[word] = pack_numbers(f"<{len(found.ids)}I", *found.ids)
-        return b"".join(map(self.known.__getitem__, words))
+        split = {"type": "ByteLevel", "add_prefix_space": False, "trim_offsets": True, "use_regex": False}
+        self.letters = Tokenizer.from_str(json.dumps(json.loads(spec) | {"normalizer": None, "pre_tokenizer": split, "added_tokens": []}))
+        self.known: dict[bytes, bytes] = {}
+
+    def words(self, text: str) -> list[bytes]:
+        """The words in UTF-8, with A-Z in lower case where that can't change their ids."""
+        data = text.encode()
+        special = b"<|" in data or not text.isascii() and COMBINING.search(text)
+        return (data if special else data.lower()).split()
+
+    def learn(self, words: list[str], tokenizer: Tokenizer) -> None:
+        for start in range(0, len(words), 5000):
+            part = words[start : start + 5000]
+            for word, found in zip(part, tokenizer.encode_batch_fast(part, add_special_tokens=False), strict=True):
+                self.known[word.encode()] = pack_numbers(f"<{len(found.ids)}I", *found.ids)
+
+    def encode(self, texts: list[str]) -> list[bytes]:
+        """The ids of each text as little-endian 32-bit numbers."""
+        if len(self.known) > MEMORY:
+            self.known = dict(islice(self.known.items(), len(self.known) // 2, None))
+        split = [self.words(text) for text in texts]
+        known = self.known
+        new = [w for w in set(chain.from_iterable(split)) if w not in known]
+        letters, others, joined = set(), set(), []
+        for word in new:
+            value = word.decode()
+            plain = PLAIN.fullmatch(value)
+            if plain and plain[1] == plain[1].lower():
+                letters.add(plain[1])
+                if plain[2]:
+                    others.add(plain[2])
+                    joined.append((word, plain[1].encode(), plain[2].encode()))
+            else:
+                others.add(value)
+        self.learn([w for w in letters if w.encode() not in known], self.letters)
+        self.learn([w for w in others if w.encode() not in known], self.tokenizer)
+        for word, first, rest in joined:
+            known[word] = known[first] + known[rest]
+        out = [b"".join(map(known.__getitem__, words)) for words in split]
+        for word in new:
+            if len(word) > LONGEST:
+                del known[word]
+        return out
 
 
 @lru_cache(maxsize=2)
@@ -65,11 +105,22 @@ def token_pieces(docs: DataFrame, tokenizer: str, doc_id: str = "doc_id", text:
     Returns doc_id, piece (from 0), start (ids before it), length and
     ids_crc32, the checksum of the ids as little-endian 32-bit numbers;
     with ``keep_ids`` the ids too. ``tokenizer`` is the path of a tokenizer
-    file whose tokens never span white space. A null or empty text is the
+    file whose tokens never span white space, as ``WordTokenizer`` needs it. A null or empty text is the
     ``end`` id alone.
     """
     with open(tokenizer, encoding="utf-8") as file:
         spec = json.dumps(json.load(file) | {"truncation": None, "padding": None})
+
+    def encoded(own: WordTokenizer, texts: pa.Array) -> Iterator[bytes]:
+        group, letters = [], 0
+        for value in texts:
+            group.append(value.as_py() or "")
+            letters += len(group[-1])
+            if letters > GROUP:
+                yield from own.encode(group)
+                group, letters = [], 0
+        yield from own.encode(group)
+
     id_type = docs.schema[doc_id].dataType.simpleString()
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -77,8 +128,8 @@ def token_pieces(docs: DataFrame, tokenizer: str, doc_id: str = "doc_id", text:
         last = np.array([end], "<u4").tobytes()
         for batch in batches:
             rows, starts, lengths, sums, ids = [], [], [], [], []
-            for row, value in enumerate(batch.column(1)):
-                data = own.encode(value.as_py() or "") + last
+            for row, data in enumerate(encoded(own, batch.column(1))):
+                data += last
                 for start in range(0, len(data), 4 * length):
                     piece = data[start : start + 4 * length]
                     rows.append(row)
@@ -115,6 +166,16 @@ def best_fit(lengths: list[int], size: int) -> list[list[int]]:
     return bins
 
 
+def offers_of(items: list[int], lengths: list[int]) -> list[tuple[int, tuple[int, ...]]]:
+    """(length, items) for one or two of ``items``, the longest first; offers of equal length are worth the same, so one is enough."""
+    alike = {}
+    for item in items:
+        alike.setdefault(lengths[item], []).append(item)
+    offers = {a + b: (alike[a][0], alike[b][0] if a != b else alike[b][1])
+              for a, b in combinations_with_replacement(alike, 2) if a != b or len(alike[a]) > 1}
+    return sorted((offers | {length: (own[0],) for length, own in alike.items()}).items(), reverse=True)
+
+
 def improve(bins: list[list[int]], lengths: list[int], size: int) -> list[list[int]]:
     """Empty bins by exchanges that make full bins fuller.
 
@@ -135,10 +196,7 @@ def improve(bins: list[list[int]], lengths: list[int], size: int) -> list[list[i
         moved = True
         while moved and bins[donor]:
             moved = False
-            items = sorted(bins[donor])
-            offers = [(i,) for i in items] + (list(combinations(items, 2)) if len(items) <= 16 else [])
-            for offer in sorted(offers, key=lambda o: -sum(lengths[i] for i in o)):
-                given = sum(lengths[i] for i in offer)
+            for given, offer in offers_of(sorted(bins[donor]), lengths):
                 # What the other bin gains: all of the offer, or its length less the item given back.
                 whole = np.where((fill[open_bins] + given <= size) & (open_bins != donor)
                                  & (fill[open_bins] + given > fill[donor]), fill[open_bins] + given, -1)
@@ -170,11 +228,10 @@ def pack(pieces: DataFrame, length: int = SEQUENCE, pool: int = POOL) -> DataFra
 
     Offsets are gapless from 0 within a sequence. Equal rows are packed one
     by one. All other columns stay, and an empty input gives no rows. The
-    pieces are checkpointed, so their numbers hold if an executor is lost.
+    pieces are saved first, so their numbers hold if an executor is lost.
     """
-    checkpoint_root(pieces.sparkSession)
     kept = [c for c in pieces.columns if c not in ("sequence_id", "offset", "_pool")]
-    pieces = pieces.select(*kept).checkpoint()
+    pieces = saved(pieces.select(*kept), "pieces")
     pools = max(1, -(-pieces.count() // pool))
 
     def fill(rows: pa.Table) -> pa.Table:

@@ -63,10 +63,10 @@ def candidates(text: np.ndarray, shared: np.ndarray, lengths: list[int], level:
 
 
 def in_other_documents(texts: DataFrame, lengths: list[int], level: int) -> DataFrame:
-    """For each document (_doc) the hashes (``shared``) of this level's windows that other documents hold too.
+    """For each document (_doc) the hashes (``_shared``) of this level's windows that other documents hold too.
 
     At the last level only those count that a smaller _doc holds. ``texts``
-    has _doc, _words and ``shared`` of the level before. Every batch of
+    has _doc, _words and ``_shared`` of the level before. Every batch of
     documents settles its own repeats and passes on one row for each window,
     the one of its smallest document. A passage found in very many documents
     therefore makes few rows that must meet in one task.
@@ -89,7 +89,7 @@ def in_other_documents(texts: DataFrame, lengths: list[int], level: int) -> Data
             yield pa.RecordBatch.from_arrays(
                 [pa.array(x) for x in (hashes.view(np.int64), owners, repeated, kept)], ["window", "_doc", "repeated", "kept"])
 
-    rows = texts.select("_doc", "_words", "shared").mapInArrow(
+    rows = texts.select("_doc", "_words", "_shared").mapInArrow(
         first_in_batch, "window long, _doc long, repeated boolean, kept boolean")
     # Settled rows form groups of their own, so they spread over the tasks.
     order = Window.partitionBy("window", F.when(F.col("repeated"), F.col("_doc"))).orderBy("_doc")
@@ -97,7 +97,7 @@ def in_other_documents(texts: DataFrame, lengths: list[int], level: int) -> Data
     if not last:
         met = met | F.lead("_doc").over(order).isNotNull()
     return (rows.withColumn("met", met).filter("kept or met")
-            .groupBy("_doc").agg(F.collect_set("window").alias("shared")))
+            .groupBy("_doc").agg(F.collect_set("window").alias("_shared")))
 
 
 def drop_repeated_passages(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", length: int = WORDS) -> DataFrame:
@@ -121,10 +121,10 @@ def drop_repeated_passages(docs: DataFrame, doc_id: str = "doc_id", text: str =
         All levels join the same columns, so Spark shuffles the texts once.
         """
         if found is None:
-            return texts.select("*", number.alias("_doc"), no_hashes.alias("shared"), word_hashes(F.col(text)).alias("_words"))
+            return texts.select("*", number.alias("_doc"), no_hashes.alias("_shared"), word_hashes(F.col(text)).alias("_words"))
         found = found.withColumnRenamed("_doc", "_holder")
         return (texts.join(found, number == F.col("_holder"), "left").withColumn("_doc", number)
-                .withColumn("_words", F.when(F.col("shared").isNotNull(), word_hashes(F.col(text)))).drop("_holder"))
+                .withColumn("_words", F.when(F.col("_shared").isNotNull(), word_hashes(F.col(text)))).drop("_holder"))
 
     found = None
     for level in range(len(lengths)):
@@ -144,7 +144,7 @@ def drop_repeated_passages(docs: DataFrame, doc_id: str = "doc_id", text: str =
         return pa.ListArray.from_arrays(pa.array(np.cumsum(counts).astype(np.int32)), spans)
 
     lost = F.aggregate("_spans", F.lit(0), lambda n, s: n + s["last"] - s["first"])
-    return (with_shared(found).withColumn("_spans", covered("_words", "shared"))
+    return (with_shared(found).withColumn("_spans", covered("_words", "_shared"))
             .withColumn("_words", words(F.col(text)))
             .withColumn("n_words", F.size("_words").cast("long")).withColumn("n_removed", lost.cast("long"))
             .withColumn(text, F.array_join(without("_words", "_spans"), " ")).select(*kept, "n_words", "n_removed"))
