@@ -176,12 +176,20 @@ def shared_counts(left: list[np.ndarray], right: list[np.ndarray]) -> np.ndarray
 
 
 def crowd_links(rest: DataFrame, sets: DataFrame, threshold: float) -> DataFrame:
-    """(a, b): links between the classes of crowded prefixes.
+    """(a, b): links between the classes of crowded prefixes, given as (prefix, _doc, class, shared, own).
 
-    ``rest`` has prefix, _doc and class, and parts, the number of parts that
-    its texts are dealt into. Each two parts meet in a block of their own, which
-    compares all their sets at once and returns a link for two classes at most.
+    Most texts of a crowd share several prefixes, so prefixes with a text in
+    common count as one crowd, which holds each text once. It is dealt into
+    parts; each two parts meet in a block of their own, which compares all their
+    sets at once and returns a link for two classes at most.
     """
+    firsts = rest.groupBy("prefix").agg(F.min("_doc").alias("a"))
+    joined = components(rest.join(firsts, "prefix").select("a", F.col("_doc").alias("b")))
+    texts = (rest.drop("prefix").distinct().join(joined, F.col("_doc") == F.col("node"), "left")
+             .withColumn("crowd", F.coalesce("component", "_doc")).drop("node", "component"))
+    parts = F.ceil(F.greatest(F.count(F.lit(1)) / PART_TEXTS, F.sum(F.col("shared") + F.col("own")) * 6 / PART_CHARS)).cast("int")
+    texts = texts.join(texts.groupBy("crowd").agg(parts.alias("parts")), "crowd")
+
     def compare(block: pa.Table) -> pa.Table:
         block = block.combine_chunks()
         part, low, high, docs, classes = (block[c].to_numpy() for c in ("part", "low", "high", "_doc", "class"))
@@ -195,10 +203,10 @@ def crowd_links(rest: DataFrame, sets: DataFrame, threshold: float) -> DataFrame
         ends = np.sort(np.stack([docs[left[a[once]]], docs[right[b[once]]]]), axis=0)
         return pa.table({"a": ends[0], "b": ends[1]})
 
-    met = (rest.join(sets.select("holder._doc", "shingles"), "_doc").withColumn("part", F.expr("int(pmod(xxhash64(_doc), parts))"))
+    met = (texts.join(sets.select("holder._doc", "shingles"), "_doc").withColumn("part", F.expr("int(pmod(xxhash64(_doc), parts))"))
            .withColumn("other", F.explode(F.expr("sequence(0, parts - 1)")))
-           .select("prefix", F.least("part", "other").alias("low"), F.greatest("part", "other").alias("high"), "part", "_doc", "class", "shingles"))
-    return met.groupBy("prefix", "low", "high").applyInArrow(compare, "a long, b long").distinct()
+           .select("crowd", F.least("part", "other").alias("low"), F.greatest("part", "other").alias("high"), "part", "_doc", "class", "shingles"))
+    return met.groupBy("crowd", "low", "high").applyInArrow(compare, "a long, b long").distinct()
 
 
 def count_links(members: DataFrame, texts: DataFrame, threshold: float) -> DataFrame:
@@ -300,10 +308,8 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
         rest = unsettled(rest.drop("class"), links)
         member = F.struct("_doc", "class", "shared", "own", "sketch")
         if not original:
-            parts = F.ceil(F.greatest(F.count(F.lit(1)) / PART_TEXTS, F.sum(F.col("shared") + F.col("own")) * 6 / PART_CHARS)).cast("int")
-            crowded = (rest.groupBy("prefix").agg(F.count(F.lit(1)).alias("texts"), parts.alias("parts"))
-                       .filter(F.col("texts") > CROWD).drop("texts"))
-            links = links.union(crowd_links(rest.join(crowded, "prefix"), sets, threshold)).checkpoint()
+            crowded = rest.groupBy("prefix").agg(F.count(F.lit(1)).alias("texts")).filter(F.col("texts") > CROWD).select("prefix")
+            links = links.union(crowd_links(rest.join(crowded, "prefix").select("prefix", "_doc", "class", "shared", "own"), sets, threshold)).checkpoint()
             rest = rest.join(crowded, "prefix", "left_anti")
         left = rest.select("prefix", member.alias("l"))
         if original:
