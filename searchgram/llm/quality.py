@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from searchgram.llm.tables import saved
 from searchgram.llm.text import or_empty, words
 from searchgram.session import checkpoint_root, work_dir
 
@@ -101,7 +102,8 @@ def rejected_hosts(measured: DataFrame, host: str = "source",
     # Documents that the prior is worth; at least one, for hosts that differ widely.
     weight = max(mean * (1 - mean) / spread - 1, 1.0) if spread > 0 else 1.0
     shrunk = (F.col("failed") + mean * weight) / (F.col("docs") + weight)
-    return hosts.filter(shrunk > limit).select("host")
+    # Saved, so that Spark knows their size: few hosts are broadcast, and no host's documents meet in one task.
+    return saved(hosts.filter(shrunk > limit).select("host"), "rejected-hosts")
 
 
 def judge(measured: DataFrame, host: str = "source", limit: float = MAX_HOST_FAILURES) -> DataFrame:
