@@ -110,6 +110,14 @@ def counter_totals(spark: SparkSession, checkpoint: str, wait: float = 10) -> di
     return {"events": total[0] or 0, "searches": total[1] or 0}
 
 
+def leading_terms(windows: DataFrame, n: int) -> DataFrame:
+    """The top ``n`` rows of each window in one partition, so that they fill one small file.
+
+    They are shuffled there after ranking; ``coalesce`` would rank all windows in that one task.
+    """
+    return trends.top_window_terms(windows, n).repartition(1)
+
+
 class WindowRankingWriter:
     """foreachBatch handler: rank each batch's windows and save snapshot and top n."""
 
@@ -135,8 +143,7 @@ class WindowRankingWriter:
              .select(F.format_string("(%s,%d)", "term", "count").alias("value"), "window_end_ms")
              .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
              .partitionBy("window_end_ms").text(os.path.join(self.output, "snapshots")))
-            # At most n rows per window closed in this batch: one file.
-            (trends.top_window_terms(windows, self.n).coalesce(1)
+            (leading_terms(windows, self.n)
              .write.mode("overwrite").parquet(os.path.join(self.output, "top", f"batch={tag}")))
         finally:
             windows.unpersist()

@@ -52,6 +52,14 @@ def test_snapshot_rerun_adds_no_lines(spark, sf0001, tmp_dir):
     assert rows(again) == rows(ranked)
 
 
+def test_windows_are_ranked_in_parallel_before_the_one_file(spark, sf0001):
+    top = trending.leading_terms(trend_plans.sliding_term_counts(spark, sf0001), 5)
+    plan = top._jdf.queryExecution().executedPlan().toString()
+    assert top.rdd.getNumPartitions() == 1
+    assert plan.index("SinglePartition") < plan.index("Window") and "Coalesce" not in plan
+    assert rows(top) == rows(trend_plans.top_window_terms(spark, sf0001))
+
+
 def test_archive_has_every_body_once(spark, sf0001, staged, tmp_dir):
     out, ck = os.path.join(tmp_dir, "archive"), os.path.join(tmp_dir, "ck")
     q = archive.start_archive(tables.stream_log_events(spark, staged, 1), ck, out, max_records=50)
