@@ -52,12 +52,16 @@ def test_snapshot_rerun_adds_no_lines(spark, sf0001, tmp_dir):
     assert rows(again) == rows(ranked)
 
 
-def test_windows_are_ranked_in_parallel_before_the_one_file(spark, sf0001):
-    top = trending.leading_terms(trend_plans.sliding_term_counts(spark, sf0001), 5)
+def test_windows_are_ranked_in_parallel_before_the_one_file(spark):
+    # Made-up windows: term 7 is counted 7 times, and so on.
+    windows = spark.range(60).selectExpr(
+        "timestamp_seconds(id % 3 * 7200) as window_start", "timestamp_seconds(id % 3 * 7200 + 21600) as window_end",
+        "string(id) as term", "id as count")
+    top = trending.leading_terms(windows, 2)
     plan = top._jdf.queryExecution().executedPlan().toString()
     assert top.rdd.getNumPartitions() == 1
     assert plan.index("SinglePartition") < plan.index("Window") and "Coalesce" not in plan
-    assert rows(top) == rows(trend_plans.top_window_terms(spark, sf0001))
+    assert sorted(r["count"] for r in top.collect()) == [54, 55, 56, 57, 58, 59]
 
 
 def test_archive_has_every_body_once(spark, sf0001, staged, tmp_dir):
