@@ -15,9 +15,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from searchgram.llm.graph import components
-from searchgram.llm.tables import saved
+from searchgram.llm.tables import saved, with_ids
 from searchgram.llm.text import word_hashes
-from searchgram.llm.windows import list_values, window_hashes
+from searchgram.llm.windows import MULTIPLIER, list_values, window_hashes
 from searchgram.session import checkpoint_root
 
 SHINGLE = 5
@@ -52,12 +52,24 @@ def prefix_length(threshold: float, hashes: int = HASHES, recall: float = RECALL
     return length
 
 
-def signatures(texts: DataFrame) -> DataFrame:
-    """(_doc, set_a, set_b, signature, sketch) for each text (_doc, _words) with a word.
+def band_hashes(least: np.ndarray, size: int) -> np.ndarray:
+    """A hash for each band of ``size`` values of each signature in ``least``; equal values in different bands differ."""
+    bands = least.shape[1] // size
+    values = least[:, : bands * size].reshape(-1, bands, size).view(np.uint32).astype(np.uint64)
+    out = np.tile(np.arange(bands, dtype=np.uint64), (len(least), 1))
+    for i in range(size):
+        out = (out + values[:, :, i]) * MULTIPLIER
+        out ^= out >> np.uint64(32)
+    return out.view(np.int64)
 
-    Two sums over the shingles identify the set. The signature holds the
-    smallest value of each of 128 hash functions, the sketch two bits of
-    each: the lowest bits in two numbers, the next ones in two more.
+
+def signatures(texts: DataFrame, size: int) -> DataFrame:
+    """(_doc, set_a, set_b, prefixes, sketch) for each text (_doc, _words) with a word.
+
+    Two sums over the shingles identify the set. The signature, the smallest
+    value of each of 128 hash functions, is kept as a hash of each band of
+    ``size`` values, and as a sketch with two bits of each value: the lowest
+    bits in two numbers, the next ones in two more.
     """
     random = np.random.default_rng(20)
     factors = random.integers(0, 2**63, HASHES, np.uint64) * np.uint64(2) + np.uint64(1)
@@ -81,14 +93,15 @@ def signatures(texts: DataFrame) -> DataFrame:
             sums = np.array(sets, np.uint64).reshape(-1, 2).view(np.int64)
             least = np.array(found, np.int32).reshape(-1, HASHES)
             bits = np.packbits(np.concatenate([least & 1, least >> 1 & 1], axis=1).astype(np.uint8), axis=1)
-            ends = pa.array(np.arange(len(docs) + 1, dtype=np.int32) * HASHES)
+            prefixes = band_hashes(least, size)
+            ends = pa.array(np.arange(len(docs) + 1, dtype=np.int32) * prefixes.shape[1])
             yield pa.RecordBatch.from_arrays(
                 [pa.array(docs, pa.int64()), pa.array(sums[:, 0].copy()), pa.array(sums[:, 1].copy()),
-                 pa.ListArray.from_arrays(ends, pa.array(least.ravel())),
+                 pa.ListArray.from_arrays(ends, pa.array(prefixes.ravel())),
                  pa.ListArray.from_arrays(pa.array(np.arange(len(docs) + 1, dtype=np.int32) * 4), pa.array(bits.view(np.int64).ravel()))],
-                ["_doc", "set_a", "set_b", "signature", "sketch"])
+                ["_doc", "set_a", "set_b", "prefixes", "sketch"])
 
-    return texts.mapInArrow(sign, "_doc long, set_a long, set_b long, signature array<int>, sketch array<long>")
+    return texts.mapInArrow(sign, "_doc long, set_a long, set_b long, prefixes array<long>, sketch array<long>")
 
 
 def alike(pairs: DataFrame, texts: DataFrame, threshold: float) -> DataFrame:
@@ -147,9 +160,8 @@ def may_be_alike(threshold: float) -> Column:
           + bit_count((l.sketch[1] ^ r.sketch[1]) | (l.sketch[3] ^ r.sketch[3])) <= {most}""")
 
 
-def unsettled(placed: DataFrame, links: DataFrame) -> DataFrame:
-    """The rows of ``placed`` (prefix, _doc, ...) whose prefix joins several classes, with their ``class``."""
-    classes = components(links)
+def unsettled(placed: DataFrame, classes: DataFrame) -> DataFrame:
+    """The rows of ``placed`` (prefix, _doc, ...) whose prefix joins several of ``classes`` (node, component), with their ``class``."""
     rows = (placed.join(classes, placed["_doc"] == classes["node"], "left")
             .select(placed["*"], F.coalesce("component", "_doc").alias("class")))
     mixed = rows.groupBy("prefix").agg(F.min("class").alias("least"), F.max("class").alias("most")).filter("least < most")
@@ -281,35 +293,33 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     checkpoint_root(docs.sparkSession)
     texts = (docs.filter(F.col(doc_id).isNotNull())
              .select(F.col(doc_id).cast("long").alias("_doc"), F.col(text).alias("_text")))
-    signed = saved(signatures(texts.select("_doc", word_hashes(F.col("_text")).alias("_words"))), "signatures")
-    same = signed.groupBy("set_a", "set_b").agg(F.min("_doc").alias("_first")).checkpoint()
-    copies = signed.join(same, ["set_a", "set_b"]).select("_doc", "_first", "set_a", "set_b")
-
-    size = prefix_length(threshold)
-    bands = F.transform(F.sequence(F.lit(0), F.lit(HASHES // size - 1)), lambda band: F.struct(
-        F.xxhash64(band, F.slice("signature", band * size + 1, F.lit(size))).alias("prefix")))
-    placed = (signed.join(same.select(F.col("_first").alias("_doc")).distinct(), "_doc", "left_semi")
-              .select("_doc", F.inline(bands)))
+    signed = saved(signatures(texts.select("_doc", word_hashes(F.col("_text")).alias("_words")), prefix_length(threshold)), "signatures")
+    # Equal sets have equal prefixes.
+    same = saved(signed.groupBy("set_a", "set_b").agg(F.min("_doc").alias("_first"), F.any_value("prefixes").alias("prefixes")), "sets")
+    copies = signed.join(same.drop("prefixes"), ["set_a", "set_b"]).select("_doc", "_first", "set_a", "set_b")
+
+    placed = same.select(F.col("_first").alias("_doc"), F.explode("prefixes").alias("prefix"))
     shared = placed.groupBy("prefix").agg(F.min("_doc").alias("first"), F.max("_doc").alias("last")) \
         .filter("first < last").select("prefix", "first").checkpoint()
     placed = saved(placed.join(shared, "prefix"), "prefixes")
     # Only texts that share a prefix are ever compared; they are saved once.
-    candidates = alike_texts = saved(texts.join(placed.select("_doc").distinct(), "_doc", "left_semi"), "compared-texts")
+    candidates = alike_texts = saved(with_ids(texts, saved(placed.select("_doc").distinct(), "compared"), "_doc"), "compared-texts")
     compared = placed.filter("_doc > first").select(F.col("first").alias("a"), F.col("_doc").alias("b")).distinct()
-    links = alike(compared, candidates, threshold).checkpoint()
+    classes = components(alike(compared, candidates, threshold))
 
-    rest = unsettled(placed.select("prefix", "_doc"), links).drop("class")
+    rest = unsettled(placed.select("prefix", "_doc"), classes).drop("class")
     candidates = saved(candidates.join(rest.select("_doc").distinct(), "_doc", "left_semi"), "unsettled-texts")
     sets = saved(shingle_sets(candidates), "shingles")
     counts = shared_shingles(sets)
     rest = (rest.join(counts.filter(F.col("shared") >= threshold * (F.col("shared") + F.col("own"))), "_doc")
             .join(signed.select("_doc", "sketch"), "_doc"))
     for original in (True, False):
-        rest = unsettled(rest.drop("class"), links)
+        rest = unsettled(rest.drop("class"), classes)
+        links = classes.toDF("a", "b")
         member = F.struct("_doc", "class", "shared", "own", "sketch")
         if not original:
             crowded = rest.groupBy("prefix").agg(F.count(F.lit(1)).alias("texts")).filter(F.col("texts") > CROWD).select("prefix")
-            links = links.union(crowd_links(rest.join(crowded, "prefix").select("prefix", "_doc", "class", "shared", "own"), sets, threshold)).checkpoint()
+            links = links.union(crowd_links(rest.join(crowded, "prefix").select("prefix", "_doc", "class", "shared", "own"), sets, threshold))
             rest = rest.join(crowded, "prefix", "left_anti")
         left = rest.select("prefix", member.alias("l"))
         if original:
@@ -319,15 +329,15 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
                  .select(F.least("l._doc", "r._doc").alias("a"), F.greatest("l._doc", "r._doc").alias("b"))
                  .distinct().join(compared, ["a", "b"], "left_anti").checkpoint())
         compared = compared.union(pairs)
-        links = links.union(alike(pairs, candidates, threshold)).checkpoint()
+        classes = components(links.union(alike(pairs, candidates, threshold)))
 
-    linked = components(links)
+    linked = classes
     members = linked.union(linked.select("component", "component")).distinct().checkpoint()
     counted = count_links(members, alike_texts, threshold)
     # An id with several texts joins their classes.
     several = copies.groupBy("_doc").agg(F.min("_first").alias("a"), F.max("_first").alias("last")).filter("a < last")
     joined = copies.join(several, "_doc").filter("_first > a").select("a", F.col("_first").alias("b"))
-    classes = linked if joined.isEmpty() else components(linked.toDF("a", "b").union(joined))
+    classes = linked if several.isEmpty() else components(linked.toDF("a", "b").union(joined))
     classes = classes.toDF("_first", "_class")
     # A class of two texts has the one link that made it.
     degree = F.coalesce("n_links", F.when(F.col("node").isNotNull(), 1), F.lit(0))

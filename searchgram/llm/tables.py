@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from searchgram.session import work_dir
 
@@ -12,3 +13,26 @@ def saved(df: DataFrame, name: str) -> DataFrame:
     path = work_dir(df.sparkSession, name)
     df.write.option("compression", "zstd").parquet(path)
     return df.sparkSession.read.parquet(path)
+
+
+# Bits of the largest map of ids, which takes 8 MB.
+MAP_BITS = 2**26
+
+
+def with_ids(rows: DataFrame, ids: DataFrame, column: str) -> DataFrame:
+    """The ``rows`` whose ``column`` is in ``ids``, a saved table of distinct values.
+
+    A map with some bits for each id goes to all tasks and rules out most other
+    rows where they are, so that long texts are not shuffled only to be
+    dropped. Its size is bounded; with very many ids it rules out fewer.
+    """
+    bits = 2**15
+    while bits < min(8 * ids.count(), MAP_BITS):
+        bits *= 2
+    place = F.pmod(F.xxhash64(column), F.lit(bits)) + 1
+    held = (ids.select(place.alias("_place")).groupBy(F.bitmap_bucket_number("_place").alias("_bucket"))
+            .agg(F.bitmap_construct_agg(F.bitmap_bit_position("_place")).alias("_map")))
+    found = rows.withColumn("_place", place).withColumn("_bucket", F.bitmap_bucket_number("_place")).join(F.broadcast(held), "_bucket")
+    byte = "conv(hex(substring(_map, int(bitmap_bit_position(_place) div 8) + 1, 1)), 16, 10)"
+    found = found.filter(f"shiftright(int({byte}), int(bitmap_bit_position(_place) % 8)) % 2 = 1")
+    return found.select(*rows.columns).join(ids, column, "left_semi")
