@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from searchgram.llm.graph import components
-from searchgram.llm.tables import saved, with_ids
+from searchgram.llm.tables import saved, scratch_folder, with_ids
 from searchgram.llm.text import word_hashes
 from searchgram.llm.windows import MULTIPLIER, list_values, window_hashes
 from searchgram.session import checkpoint_root
@@ -291,25 +291,31 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     all texts of each class.
     """
     checkpoint_root(docs.sparkSession)
+    with scratch_folder(docs.sparkSession) as folder:
+        return saved(find_classes(docs, doc_id, text, threshold, folder), "classes")
+
+
+def find_classes(docs: DataFrame, doc_id: str, text: str, threshold: float, folder: str) -> DataFrame:
+    """The result of ``near_duplicates``, which reads tables saved in ``folder``."""
     texts = (docs.filter(F.col(doc_id).isNotNull())
              .select(F.col(doc_id).cast("long").alias("_doc"), F.col(text).alias("_text")))
-    signed = saved(signatures(texts.select("_doc", word_hashes(F.col("_text")).alias("_words")), prefix_length(threshold)), "signatures")
+    signed = saved(signatures(texts.select("_doc", word_hashes(F.col("_text")).alias("_words")), prefix_length(threshold)), "signatures", folder)
     # Equal sets have equal prefixes.
-    same = saved(signed.groupBy("set_a", "set_b").agg(F.min("_doc").alias("_first"), F.any_value("prefixes").alias("prefixes")), "sets")
+    same = saved(signed.groupBy("set_a", "set_b").agg(F.min("_doc").alias("_first"), F.any_value("prefixes").alias("prefixes")), "sets", folder)
     copies = signed.join(same.drop("prefixes"), ["set_a", "set_b"]).select("_doc", "_first", "set_a", "set_b")
 
     placed = same.select(F.col("_first").alias("_doc"), F.explode("prefixes").alias("prefix"))
     shared = placed.groupBy("prefix").agg(F.min("_doc").alias("first"), F.max("_doc").alias("last")) \
         .filter("first < last").select("prefix", "first").checkpoint()
-    placed = saved(placed.join(shared, "prefix"), "prefixes")
+    placed = saved(placed.join(shared, "prefix"), "prefixes", folder)
     # Only texts that share a prefix are ever compared; they are saved once.
-    candidates = alike_texts = saved(with_ids(texts, saved(placed.select("_doc").distinct(), "compared"), "_doc"), "compared-texts")
+    candidates = alike_texts = saved(with_ids(texts, saved(placed.select("_doc").distinct(), "compared", folder), "_doc"), "compared-texts", folder)
     compared = placed.filter("_doc > first").select(F.col("first").alias("a"), F.col("_doc").alias("b")).distinct()
     classes = components(alike(compared, candidates, threshold))
 
     rest = unsettled(placed.select("prefix", "_doc"), classes).drop("class")
-    candidates = saved(candidates.join(rest.select("_doc").distinct(), "_doc", "left_semi"), "unsettled-texts")
-    sets = saved(shingle_sets(candidates), "shingles")
+    candidates = saved(candidates.join(rest.select("_doc").distinct(), "_doc", "left_semi"), "unsettled-texts", folder)
+    sets = saved(shingle_sets(candidates), "shingles", folder)
     counts = shared_shingles(sets)
     rest = (rest.join(counts.filter(F.col("shared") >= threshold * (F.col("shared") + F.col("own"))), "_doc")
             .join(signed.select("_doc", "sketch"), "_doc"))

@@ -8,6 +8,7 @@ search that exchanges documents between sequences with room to spare.
 from __future__ import annotations
 
 import json
+import os
 import re
 from bisect import bisect_left, insort
 from collections.abc import Iterator
@@ -28,9 +29,10 @@ SEQUENCE = 2048
 # Pieces that one task packs together. A pool wastes at most part of one
 # sequence more than all pieces packed at once would.
 POOL = 8192
-# Words whose ids a process remembers before it forgets the older half, about
-# 250 MB, the longest such word, and characters of texts that are encoded together.
-MEMORY = 1_200_000
+# Words whose ids a process remembers, about 80 MB. If there are more, or a task
+# ends, it keeps the first half, as frequent words come early.
+MEMORY = 400_000
+# The longest word that is remembered, and characters of texts that are encoded together.
 LONGEST = 100
 GROUP = 2_000_000
 # Lower-case Latin letters, then ASCII signs other than the apostrophe.
@@ -64,10 +66,15 @@ class WordTokenizer:
             for word, found in zip(part, tokenizer.encode_batch_fast(part, add_special_tokens=False), strict=True):
                 self.known[word.encode()] = pack_numbers(f"<{len(found.ids)}I", *found.ids)
 
+    def forget(self) -> None:
+        """Remember only the words that were learned first, half of ``MEMORY``."""
+        if len(self.known) > MEMORY // 2:
+            self.known = dict(islice(self.known.items(), MEMORY // 2))
+
     def encode(self, texts: list[str]) -> list[bytes]:
         """The ids of each text as little-endian 32-bit numbers."""
         if len(self.known) > MEMORY:
-            self.known = dict(islice(self.known.items(), len(self.known) // 2, None))
+            self.forget()
         split = [self.words(text) for text in texts]
         known = self.known
         new = [w for w in set(chain.from_iterable(split)) if w not in known]
@@ -95,6 +102,8 @@ class WordTokenizer:
 
 @lru_cache(maxsize=2)
 def word_tokenizer(spec: str) -> WordTokenizer:
+    # Each core has a task of its own; more threads only take memory.
+    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
     return WordTokenizer(spec)
 
 
@@ -146,6 +155,9 @@ def token_pieces(docs: DataFrame, tokenizer: str, doc_id: str = "doc_id", text:
                 columns.append(pa.ListArray.from_arrays(pa.array(ends), pa.array(np.frombuffer(b"".join(ids), np.int32))))
                 names.append("ids")
             yield pa.RecordBatch.from_arrays(columns, names)
+        # The process lives on, and other tasks need the memory.
+        own.forget()
+        pa.default_memory_pool().release_unused()
 
     return docs.select(F.col(doc_id).alias("doc_id"), text).mapInArrow(
         cut, f"doc_id {id_type}, piece int, start long, length long, ids_crc32 long" + ", ids array<int>" * keep_ids)

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from searchgram.llm.tables import saved
 from searchgram.llm.text import or_empty, words
-from searchgram.session import checkpoint_root, work_dir
+from searchgram.session import checkpoint_root
 
 # Words in a window that counts as repeated when the text holds it twice.
 REPEAT_WORDS = 8
@@ -124,13 +124,12 @@ def keep_good(docs: DataFrame, host: str = "source", text: str = "text", limit:
     """The documents that pass the rules and whose host does; all columns stay.
 
     They are saved with their measures, so each text is measured once; the
-    hosts' rates then read the measures alone.
+    hosts' rates then read the measures alone. Of documents that are rejected
+    by themselves only the measures are saved.
     """
-    spark = docs.sparkSession
-    path = work_dir(spark, "measured-documents")
-    (measure(docs.withColumn("_row", F.struct("*")), text)
-     .select("_row", F.col(host).alias("_host"), *MEASURES).write.parquet(path))
-    measured = spark.read.parquet(path)
+    row = F.when(~document_fails(), F.col("_row")).alias("_row")
+    measured = saved(measure(docs.withColumn("_row", F.struct("*")), text)
+                     .select(row, F.col(host).alias("_host"), *MEASURES), "measured-documents")
     hosts = rejected_hosts(measured, "_host", limit)
     return (measured.filter(~document_fails())
             .join(hosts, F.col("_host") == F.col("host"), "left_anti").select("_row.*"))

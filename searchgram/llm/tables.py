@@ -2,19 +2,33 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Iterator
+from contextlib import contextmanager
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from searchgram.session import work_dir
 
 
-def saved(df: DataFrame, name: str) -> DataFrame:
-    """``df`` written to the shared work folder and read again: smaller there than a checkpoint, and as safe."""
-    path = work_dir(df.sparkSession, name)
+def saved(df: DataFrame, name: str, folder: str | None = None) -> DataFrame:
+    """``df`` written to the shared work folder, or to ``folder``, and read again: smaller there than a checkpoint, and as safe."""
+    path = f"{folder}/{name}" if folder else work_dir(df.sparkSession, name)
     df.write.option("compression", "zstd").parquet(path)
     return df.sparkSession.read.parquet(path)
 
 
+@contextmanager
+def scratch_folder(spark: SparkSession) -> Iterator[str]:
+    """A new shared folder for tables that nothing reads after the ``with`` block, when it is removed."""
+    folder = work_dir(spark, "scratch")
+    try:
+        yield folder
+    finally:
+        path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
+        path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
+
+
 # Bits of the largest map of ids, which takes 8 MB.
 MAP_BITS = 2**26
 
