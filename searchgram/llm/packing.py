@@ -13,16 +13,18 @@ import re
 from bisect import bisect_left, insort
 from collections.abc import Iterator
 from functools import lru_cache
-from itertools import chain, combinations_with_replacement, islice
+from itertools import combinations_with_replacement, islice
 from struct import pack as pack_numbers
 from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from searchgram.llm.bpe import byte_letters
 from searchgram.llm.tables import saved
 
 SEQUENCE = 2048
@@ -34,7 +36,7 @@ POOL = 8192
 MEMORY = 400_000
 # The longest word that is remembered, and characters of texts that are encoded together.
 LONGEST = 100
-GROUP = 2_000_000
+GROUP = 4_000_000
 # Lower-case Latin letters, then ASCII signs other than the apostrophe.
 PLAIN = re.compile(r"([a-zß-öø-ɏ]+)([!-&(-/:-@\[-`{-~]*)")
 COMBINING = re.compile("[\u0300-\u036f]")
@@ -50,21 +52,29 @@ class WordTokenizer:
 
     def __init__(self, spec: str):
         self.tokenizer = Tokenizer.from_str(spec)
-        split = {"type": "ByteLevel", "add_prefix_space": False, "trim_offsets": True, "use_regex": False}
-        self.letters = Tokenizer.from_str(json.dumps(json.loads(spec) | {"normalizer": None, "pre_tokenizer": split, "added_tokens": []}))
+        self.model = self.tokenizer.model
+        self.byte_letters = {byte: letter for letter, byte in byte_letters().items()}
         self.known: dict[bytes, bytes] = {}
 
-    def words(self, text: str) -> list[bytes]:
-        """The words in UTF-8, with A-Z in lower case where that can't change their ids."""
+    def lowered(self, text: str) -> bytes:
+        """The text in UTF-8, with A-Z in lower case where that can't change its ids."""
         data = text.encode()
         special = b"<|" in data or not text.isascii() and COMBINING.search(text)
-        return (data if special else data.lower()).split()
+        return data if special else data.lower()
 
-    def learn(self, words: list[str], tokenizer: Tokenizer) -> None:
+    def learn_letters(self, words: list[bytes]) -> None:
+        """Merge the bytes of words that need no other step."""
+        for word in words:
+            letters = word.decode() if word.isascii() else word.decode("latin-1").translate(self.byte_letters)
+            ids = [token.id for token in self.model.tokenize(letters)]
+            self.known[word] = pack_numbers(f"<{len(ids)}I", *ids)
+
+    def learn(self, words: list[bytes]) -> None:
         for start in range(0, len(words), 5000):
             part = words[start : start + 5000]
-            for word, found in zip(part, tokenizer.encode_batch_fast(part, add_special_tokens=False), strict=True):
-                self.known[word.encode()] = pack_numbers(f"<{len(found.ids)}I", *found.ids)
+            encoded = self.tokenizer.encode_batch_fast([word.decode() for word in part], add_special_tokens=False)
+            for word, found in zip(part, encoded, strict=True):
+                self.known[word] = pack_numbers(f"<{len(found.ids)}I", *found.ids)
 
     def forget(self) -> None:
         """Remember only the words that were learned first, half of ``MEMORY``."""
@@ -75,25 +85,29 @@ class WordTokenizer:
         """The ids of each text as little-endian 32-bit numbers."""
         if len(self.known) > MEMORY:
             self.forget()
-        split = [self.words(text) for text in texts]
+        split = pc.ascii_split_whitespace(pa.array(map(self.lowered, texts), pa.binary()).view(pa.string()))
+        # Each distinct word is looked up once, in the order of appearance.
+        words = split.values.dictionary_encode()
+        distinct = words.dictionary.view(pa.binary()).to_numpy(zero_copy_only=False).tolist()
         known = self.known
-        new = [w for w in set(chain.from_iterable(split)) if w not in known]
-        letters, others, joined = set(), set(), []
+        new = [w for w in distinct if w not in known]
+        letters, others, joined = {}, {}, []
         for word in new:
-            value = word.decode()
-            plain = PLAIN.fullmatch(value)
+            plain = PLAIN.fullmatch(word.decode())
             if plain and plain[1] == plain[1].lower():
-                letters.add(plain[1])
-                if plain[2]:
-                    others.add(plain[2])
-                    joined.append((word, plain[1].encode(), plain[2].encode()))
+                first, rest = plain[1].encode(), plain[2].encode()
+                letters[first] = None
+                if rest:
+                    others[rest] = None
+                    joined.append((word, first, rest))
             else:
-                others.add(value)
-        self.learn([w for w in letters if w.encode() not in known], self.letters)
-        self.learn([w for w in others if w.encode() not in known], self.tokenizer)
+                others[word] = None
+        self.learn_letters([w for w in letters if w not in known])
+        self.learn([w for w in others if w not in known])
         for word, first, rest in joined:
             known[word] = known[first] + known[rest]
-        out = [b"".join(map(known.__getitem__, words)) for words in split]
+        ids = pa.array(map(known.__getitem__, distinct), pa.large_binary()).take(words.indices)
+        out = pc.binary_join(pa.ListArray.from_arrays(split.offsets, ids), pa.scalar(b"", pa.large_binary())).to_pylist()
         for word in new:
             if len(word) > LONGEST:
                 del known[word]
