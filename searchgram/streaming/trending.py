@@ -230,20 +230,24 @@ def read_top(spark: SparkSession, output: str) -> DataFrame:
 SNAPSHOT_LINE = r"(?s)\A\((.*),([0-9]+)\)\z"
 
 
-def read_snapshots(spark: SparkSession, output: str) -> DataFrame:
+def read_snapshots(spark: SparkSession, output: str, ranked: bool = True) -> DataFrame:
     """window_end_ms, term, count, rank read back from the snapshot folders.
 
     Lines are stored in rank order; the rank is recovered by the same order
-    (count descending, term ascending).
+    (count descending, term ascending). That sorts all lines, so callers that
+    need only the counts leave it out with ``ranked=False``.
     """
     path = os.path.join(output, "snapshots")
     if not path_exists(spark, path):
-        return spark.createDataFrame([], "window_end_ms bigint, term string, count bigint, rank int")
+        empty = spark.createDataFrame([], "window_end_ms bigint, term string, count bigint, rank int")
+        return empty if ranked else empty.drop("rank")
     raw = (spark.read.schema("value string, window_end_ms bigint")
            .option("lineSep", "\n").text(path))
     rows = raw.select("window_end_ms",
                       F.regexp_extract("value", SNAPSHOT_LINE, 1).alias("term"),
                       F.regexp_extract("value", SNAPSHOT_LINE, 2).cast("bigint").alias("count"))
+    if not ranked:
+        return rows
     return trends.rank_window_terms(rows, key="window_end_ms") \
         .select("window_end_ms", "term", "count", "rank")
 
@@ -252,6 +256,6 @@ def read_window_counts(spark: SparkSession, output: str, interval="1 hour",
                        n_window: int = 6) -> DataFrame:
     """window_start, window_end, term, count from the snapshots (full rankings)."""
     length_ms = to_seconds(interval) * n_window * 1000
-    snaps = read_snapshots(spark, output)
+    snaps = read_snapshots(spark, output, ranked=False)
     return snaps.select(F.timestamp_millis(F.col("window_end_ms") - length_ms).alias("window_start"),
                         F.timestamp_millis("window_end_ms").alias("window_end"), "term", "count")

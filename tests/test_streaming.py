@@ -242,3 +242,16 @@ def test_snapshot_files_hold_the_lines_in_rank_order(spark, tmp_dir):
     lines = [line for f in files for line in open(os.path.join(folder, f), encoding="utf-8").read().splitlines()]
     ranked = sorted(((-(i % 7 + 1), f"term{i:04d}") for i in range(3000)))
     assert lines == [f"({term},{-count})" for count, term in ranked]
+
+
+def test_window_counts_are_read_without_ranking_them_again(spark, tmp_dir):
+    assert trending.read_window_counts(spark, tmp_dir).count() == 0
+    # Made-up terms, some of them empty or written like a snapshot line.
+    windows = spark.sql(
+        "SELECT timestamp_seconds(0) AS window_start, timestamp_seconds(21600) AS window_end, term, count "
+        "FROM VALUES ('', 3L), ('bolt', 3L), ('(a,1)', 2L), ('b,2', 1L), ('bolt', 3L) AS t(term, count)")
+    trending.WindowRankingWriter(tmp_dir).write(windows, "0")
+    got = trending.read_window_counts(spark, tmp_dir)
+    assert rows(got) == rows(windows)
+    plan = got._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("FileScan text") == 1 and "Exchange" not in plan
