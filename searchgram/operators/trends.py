expired_term_zeros: fill in the zeros after the shuffle, not before

Symptom: The job shuffled about seven times the size of the log it read.
Evidence: On 1.4 M events (0.05 GB) it shuffled 353 MB. 254 MB of that were 20.5 M rows, one for each term and window, dealt out to be joined with the 1.3 M or fewer windows that have a count.
Fix: Only the counted windows are shuffled, by term. Each one looks up the term's next counted window and then adds the empty ones in between, so the join, its sort of all rows and the separate search for first windows are gone.
Effect: at 1 GB of input CPU 996 -> 590 s, shuffle 5.04 -> 0.63 GB, spill 0.00 -> 0.00 GB, read 0.44 -> 0.44 GB, longest task 30 -> 36 s, peak JVM execution memory of a task 203 -> 176 MB; at 6 GB of input CPU 3527 -> 1970 s, shuffle 23.27 -> 2.91 GB, spill 0.00 -> 0.00 GB, read 2.62 -> 2.62 GB, longest task 68 -> 71 s, peak JVM execution memory of a task 604 -> 604 MB; with hot keys, at 1 GB of input CPU 964 -> 595 s, shuffle 5.04 -> 0.63 GB, spill 0.00 -> 0.00 GB, read 0.44 -> 0.44 GB, longest task 26 -> 32 s, peak JVM execution memory of a task 203 -> 176 MB.

@@ -119,16 +119,22 @@ def expired_term_zeros(windows: DataFrame, interval="1 hour", n_window: int = 6,
         until_us = int(until.timestamp()) * 1_000_000 + until.microsecond
     until_col = F.timestamp_micros(F.lit(until_us))
     step = F.expr(f"make_dt_interval(0, 0, 0, {slide})")
-    firsts = windows.groupBy("term").agg(F.min("window_end").alias("first_end"))
-    grid = (firsts.where(F.col("first_end") <= until_col)
-            .select("term", F.explode(F.sequence("first_end", until_col, step))
-                    .alias("window_end")))
-    counts = windows.select("term", "window_end", "count")
-    return (grid.join(counts, ["term", "window_end"], "left")
-            .select((F.col("window_end") - F.expr(f"make_dt_interval(0, 0, 0, {length})"))
-                    .alias("window_start"),
-                    "window_end", "term",
-                    F.coalesce("count", F.lit(0)).cast("bigint").alias("count")))
+    # Each counted window brings along the empty ones up to the term's next
+    # counted window, so only counted windows are shuffled, not the zeros.
+    by_term = Window.partitionBy("term").orderBy("window_end")
+    next_end = F.coalesce(F.lead("window_end").over(by_term), until_col + step)
+    # A window that comes twice has its own end as the next one.
+    last_end = F.greatest(F.col("window_end"), next_end - step)
+    filled = (windows.where(F.col("window_end") <= until_col)
+              .withColumn("last_end", last_end)
+              .select("term", "count", F.posexplode(F.sequence("window_end", "last_end", step))
+                      .alias("after", "window_end")))
+    # A null term equals no counted one, so it has zeros only.
+    counted = (F.col("after") == 0) & F.col("term").isNotNull()
+    return filled.select((F.col("window_end") - F.expr(f"make_dt_interval(0, 0, 0, {length})"))
+                         .alias("window_start"),
+                         "window_end", "term",
+                         F.coalesce(F.when(counted, F.col("count")), F.lit(0)).cast("bigint").alias("count"))
 
 
 def rising_terms(windows: DataFrame, interval="1 hour", n_window: int = 6,

@@ -78,6 +78,23 @@ def test_expired_terms_stay_at_zero(spark, windows):
     assert zeros.count() == 15
 
 
+def test_zeros_fill_gaps_without_being_shuffled(spark):
+    # Windows of 10 s every 5 s; "a" pauses, "b" comes twice at its first end, one term is null.
+    windows = spark.sql(
+        "SELECT timestamp_seconds(end - 10) AS window_start, timestamp_seconds(end) AS window_end, term, count "
+        "FROM VALUES (5, 'a', 2L), (20, 'a', 1L), (30, 'a', 9L), (10, 'b', 3L), (10, 'b', 3L), (15, NULL, 4L), "
+        "(40, 'late', 1L), (NULL, 'never', 1L) AS t(end, term, count)")
+    zeros = trends.expired_term_zeros(windows, "5 seconds", 2, 1, EPOCH + dt.timedelta(seconds=27))
+    got = sorted((r["term"] or "", r["window_end"].timestamp(), r["count"]) for r in zeros.collect())
+    assert got == [("", 15.0, 0), ("", 20.0, 0), ("", 25.0, 0),
+                   ("a", 5.0, 2), ("a", 10.0, 0), ("a", 15.0, 0), ("a", 20.0, 1), ("a", 25.0, 0),
+                   ("b", 10.0, 3), ("b", 10.0, 3), ("b", 15.0, 0), ("b", 20.0, 0), ("b", 25.0, 0)]
+    assert all((r["window_end"] - r["window_start"]).total_seconds() == 10 for r in zeros.collect())
+    plan = zeros._jdf.queryExecution().optimizedPlan().toString()
+    assert "Join" not in plan and plan.index("Generate") < plan.index("Window [")
+    assert trends.expired_term_zeros(windows.limit(0), "5 seconds", 2, 1).count() == 0
+
+
 def test_rising_terms(windows):
     rising = trends.rising_terms(windows, "5 seconds", 2, 1, n=1).collect()
     by_end = {r["window_end"].timestamp(): (r["term"], r["rise"]) for r in rising}
