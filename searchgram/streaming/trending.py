@@ -27,22 +27,21 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery, StreamingQueryListener
 
-from searchgram.functions import decode_body, is_live_search, may_hold
 from searchgram.operators import trends
 from searchgram.operators.trends import live_terms
 from searchgram.operators.intervals import to_seconds
 from searchgram.streaming.state import has_state, open_window_counts, path_exists
 
 METRICS_NAME = "match_metrics"
+# The job's two counters: all events, and events holding a live search.
+COUNTERS = ("events", "searches")
 
 
-def observe_counters(events: DataFrame, name: str = METRICS_NAME) -> DataFrame:
-    """Attach the job's two counters to the event stream: all events, and
-    events holding a live search. Spark reports them per micro-batch in the
-    query progress (``observedMetrics``), computed in the same pass."""
-    live = may_hold(F.col("body"), "Input") & is_live_search(decode_body(F.col("body")))
-    return events.observe(name, F.count(F.lit(1)).alias("events"),
-                          F.count_if(live).alias("searches"))
+def observe_counters(rows: DataFrame, counter: str) -> DataFrame:
+    """Count the rows that pass this step of the stream as ``counter``. Spark
+    reports it per micro-batch in the query progress (``observedMetrics``, as
+    ``match_metrics_<counter>``), computed in the same pass."""
+    return rows.observe(f"{METRICS_NAME}_{counter}", F.count(F.lit(1)).alias(counter))
 
 
 def trending_windows(events: DataFrame, interval="1 hour", n_window: int = 6, n_slide: int = 2,
@@ -50,9 +49,13 @@ def trending_windows(events: DataFrame, interval="1 hour", n_window: int = 6, n_
                      counters: bool = True) -> DataFrame:
     """Streaming window_start, window_end, term, count of closed windows."""
     if counters:
-        events = observe_counters(events)
-    return trends.sliding_term_counts(live_terms(events, clock), interval, n_window, n_slide,
-                                      lateness)
+        events = observe_counters(events, "events")
+    terms = live_terms(events, clock)
+    if counters:
+        # One row for each search: counted here, no event has to be decoded
+        # and matched once more for the counter.
+        terms = observe_counters(terms, "searches")
+    return trends.sliding_term_counts(terms, interval, n_window, n_slide, lateness)
 
 
 class CounterLog(StreamingQueryListener):
@@ -76,12 +79,12 @@ class CounterLog(StreamingQueryListener):
         pass
 
     def onQueryProgress(self, event) -> None:
-        row = event.progress.observedMetrics.get(METRICS_NAME)
+        rows = [event.progress.observedMetrics.get(f"{METRICS_NAME}_{counter}") for counter in COUNTERS]
         # Queries over the same session report here too; they differ by their ids.
-        if row is not None:
+        if None not in rows:
             path = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{self.folder}/{event.progress.id}/{event.progress.batchId}")
             out = path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).create(path, True)
-            out.writeBytes(json.dumps({"events": row["events"], "searches": row["searches"]}))
+            out.writeBytes(json.dumps({counter: row[counter] for counter, row in zip(COUNTERS, rows, strict=True)}))
             out.close()
 
     def onQueryTerminated(self, event) -> None:

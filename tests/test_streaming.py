@@ -144,6 +144,28 @@ def test_counters_reported_while_streaming(spark, sf0001, staged, tmp_dir):
     assert totals == {"events": batch["events"], "searches": batch["searches"]}
 
 
+def test_counters_come_from_the_terms_and_count_odd_events(spark, tmp_dir):
+    from searchgram.plans import traffic
+    from tests.helpers import batch_line, events, live_line
+    # Made-up lines: a repeated search, one without a term, one without a time,
+    # a value that runs to the line end, a batch search, broken bytes, nothing.
+    bodies = [live_line("/r?Input=bolt"), live_line("/r?Input=bolt"), live_line("/r?Input="),
+              live_line("/r?Input=nut", when="never"), "GET /r?Input=cut", batch_line("GET /r?input=red bolt"),
+              b"GET /r?Input=\xff\xfe HTTP/1.1", ""]
+    feed, ck, out = (os.path.join(tmp_dir, name) for name in ("log_events.parquet", "ck", "out"))
+    odd = events(spark, bodies)
+    odd.union(odd.limit(1).withColumn("body", F.lit(None).cast("binary"))).write.parquet(feed)
+    trending.start_trending(tables.stream_log_events(spark, feed), ck, out).awaitTermination()
+    trending.close_open_windows(spark, ck, out)
+    assert trending.counter_totals(spark, ck) == {"events": 9, "searches": 4}
+    assert traffic.match_metrics(spark, tmp_dir).first().asDict() == {"events": 9, "searches": 4}
+    assert {(r["term"], r["count"]) for r in trending.read_top(spark, out).collect()} == {("bolt", 2), ("", 1)}
+    # The search pattern is matched for the terms only, not once more for the counters.
+    plan = trending.trending_windows(odd)._jdf.queryExecution().optimizedPlan().toString()
+    counted = [line for line in plan.splitlines() if "CollectMetrics" in line]
+    assert len(counted) == 2 and not any("Input" in line for line in counted)
+
+
 def test_provisional_windows_are_replaced_after_resume(spark, sf0001, staged, tmp_dir):
     import shutil
     feed = os.path.join(tmp_dir, "feed")
